@@ -86,9 +86,13 @@ class StepMatrix:
     """Lazily staged step matrix over one set of input tables."""
 
     def __init__(self, chart: DataFrame, lab: DataFrame, admissions: DataFrame,
-                 options: Options = Options()):
+                 options: Options = Options(),
+                 scaler: tuple[list[int], list[float], list[float]] | None = None):
+        """``scaler``: a saved ``(vocab, lo, hi)`` to lay out and scale features with,
+        instead of fitting them on this data (used when scoring with a saved model)."""
         self.chart, self.lab, self.admissions = chart, lab, admissions
         self.options = options
+        self.scaler = scaler
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -124,6 +128,15 @@ class StepMatrix:
                 .orderBy("itemid").collect())
         if not rows:
             raise ValueError(NO_STEPS)
+        if self.scaler is not None:
+            vocab, lo, hi = self.scaler
+            seen = {r.itemid: r for r in rows}
+            firsts = [seen[v].first if v in seen else None for v in vocab]
+            return ItemStats(vocab=list(vocab), lo=list(lo), hi=list(hi),
+                             n_cells=[seen[v].n_cells if v in seen else 0 for v in vocab],
+                             first_value=[f.value if f else None for f in firsts],
+                             first_subject=[f.subject_id if f else None for f in firsts],
+                             first_hadm=[f.hadm_id if f else None for f in firsts])
         return ItemStats(vocab=[r.itemid for r in rows], lo=[r.lo for r in rows],
                          hi=[r.hi for r in rows], n_cells=[r.n_cells for r in rows],
                          first_value=[r.first.value for r in rows],
@@ -183,7 +196,7 @@ class StepMatrix:
                                                      self.stats.first_subject,
                                                      self.stats.first_hadm)])
             else:
-                first = F.array(*[F.lit(float(v)) for v in self.stats.first_value])
+                first = F.array(*[F.lit(v).cast("double") for v in self.stats.first_value])
             out = out.withColumn("filled", fill_ops.elementwise_coalesce("ffill", first, width))
         else:
             out = (out.withColumn("filled",
@@ -213,6 +226,7 @@ class TrainingSet:
     n_windows: int
     path: str
     options: Options
+    matrix: StepMatrix
 
 
 def write_metadata(spark: SparkSession, path: str, stats: ItemStats, options: Options,
@@ -250,4 +264,4 @@ def build_training_set(spark: SparkSession, chart: DataFrame, lab: DataFrame,
     write_metadata(spark, out_dir, matrix.stats, options, label)
     out = written.withColumn("y_z", standardize(F.col("y_hours"), label["mean"], label["std"]))
     return TrainingSet(out, matrix.stats, label["mean"], label["std"], int(label["n"]),
-                       out_dir, options)
+                       out_dir, options, matrix)
