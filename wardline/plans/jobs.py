@@ -338,7 +338,8 @@ def observed_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Admission rows whose stay has at least one chart event."""
     adm = read_table(spark, tables_dir, "admissions",
                      ["row_id", "subject_id", "hadm_id", "dischtime", "hospital_expire_flag"])
-    return cohort_ops.observed_cohort(adm, read_table(spark, tables_dir, "chartevents", ["hadm_id"]))
+    return (cohort_ops.observed_cohort(adm, read_table(spark, tables_dir, "chartevents", ["hadm_id"]))
+            .select("row_id", "subject_id", "hadm_id", "dischtime", "hospital_expire_flag"))
 
 
 def cohort_events(spark: SparkSession, tables_dir: str) -> DataFrame:
