@@ -24,15 +24,27 @@ def strip_marks(value: Column) -> Column:
     return F.translate(value, "%,", "")
 
 
+def parse_decimal(value: Column) -> Column:
+    """The number a plain-decimal text spells (after :func:`strip_marks`), else NULL.
+
+    Overflow gives an infinity; :func:`clean_numeric` turns that into NULL too.
+    """
+    text = strip_marks(value)
+    return F.when(text.rlike(DECIMAL_PATTERN), text).try_cast("double")
+
+
+def is_finite(x: Column) -> Column:
+    return F.abs(x) < F.lit(float("inf"))
+
+
 def clean_numeric(value: Column) -> Column:
     """Parse measurement text as a finite number, else NULL.
 
     A bare cast is too lenient (it reads ``5F`` as 5 and ``0x1p3`` as 8), so the
     text must first match a plain decimal; overflow to infinity is rejected too.
     """
-    text = strip_marks(value)
-    parsed = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(parsed) < F.lit(float("inf")), parsed)
+    parsed = parse_decimal(value)
+    return F.when(is_finite(parsed), parsed)
 
 
 def unparsed_reason(value: Column) -> Column:

@@ -48,15 +48,17 @@ def fill_in_blocks(steps: DataFrame, col: str, width: int) -> DataFrame:
             .withColumn("rn", F.row_number().over(ordered) - 1))
 
 
-def block_summary(ff_steps: DataFrame, col: str, width: int) -> DataFrame:
-    """Per block: step count, last non-null value per item and first non-null per item."""
-    order = F.struct(*WITHIN)
-    firsts = F.array(*[F.min_by(F.col(col)[k], F.when(F.col(col)[k].isNotNull(), order))
-                       for k in range(width)])
-    return (ff_steps.groupBy(*BLOCK)
-            .agg(F.count(F.lit(1)).alias("n_block"),
-                 F.max_by("ff_block", order).alias("block_last"),
-                 firsts.alias("block_first")))
+def block_summary(ff_steps: DataFrame, col: str, width: int, with_first: bool = False) -> DataFrame:
+    """Per block: step count, last non-null value per item and (optionally) the first.
+
+    Orders by the in-block rank ``rn`` (an int), which keeps the aggregate buffers
+    small.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_block"), F.max_by("ff_block", "rn").alias("block_last")]
+    if with_first:
+        aggs.append(F.array(*[F.min_by(F.col(col)[k], F.when(F.col(col)[k].isNotNull(), F.col("rn")))
+                              for k in range(width)]).alias("block_first"))
+    return ff_steps.groupBy(*BLOCK).agg(*aggs)
 
 
 def stay_offsets(blocks: DataFrame) -> DataFrame:

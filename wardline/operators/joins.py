@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
-    Used for intermediate tables that several later actions read, so a lost
-    executor re-reads the written copy instead of recomputing the whole plan.
+    Used for intermediate tables that several later actions read: lineage is cut,
+    a lost executor re-reads the written copy instead of recomputing the plan, and
+    later reads prune to the columns they need.
     """
-    return df.checkpoint(eager=True)
+    from wardline.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -24,3 +29,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     to a shuffle join, where adaptive execution splits skewed partitions.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """Hash-spread ``df`` over the cluster's cores when its scan yields fewer splits.
+
+    A table stored as one large row group is read by one task; the parsing and
+    map-side aggregation that follow are CPU-bound, so they are spread first, on
+    a unique key (no sort, deterministic on retry).  A table read in many splits
+    (the normal case at scale) is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df

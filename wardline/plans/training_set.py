@@ -31,7 +31,7 @@ from wardline.functions.time import day_block, hours_between
 from wardline.operators import cells as cell_ops
 from wardline.operators import cohort as cohort_ops
 from wardline.operators import fill as fill_ops
-from wardline.operators.joins import broadcast_if_small, materialize
+from wardline.operators.joins import broadcast_if_small, materialize, spread
 from wardline.operators.scale import label_stats, minmax_scale, standardize
 from wardline.operators.sequences import sliding_windows
 
@@ -79,7 +79,7 @@ def build_cohort(chart: DataFrame, admissions: DataFrame, broadcast_rows: int) -
     rows = (cohort.select("subject_id", "hadm_id", "hospital_expire_flag")
             .join(ends, "hadm_id", "left")
             .select("subject_id", "hadm_id", "hospital_expire_flag", "end_time"))
-    return broadcast_if_small(materialize(rows), broadcast_rows)
+    return broadcast_if_small(materialize(rows, "cohort"), broadcast_rows)
 
 
 class StepMatrix:
@@ -102,20 +102,20 @@ class StepMatrix:
     def events(self) -> DataFrame:
         """Chart and lab rows joined to cohort rows (raw values), with ``src``."""
         return cohort_ops.cohort_events(
-            cohort_ops.union_sources(self.chart, self.lab), self.cohort)
+            cohort_ops.union_sources(spread(self.chart), spread(self.lab)), self.cohort)
 
     @cached_property
     def cells(self) -> DataFrame:
-        usable = cell_ops.usable_measurements(self.events)
-        usable = usable.withColumn("tb", day_block(F.col("charttime"), self.options.block_days))
-        return cell_ops.first_per_cell(usable, STEP + ["tb", "end_time", "itemid"])
+        rows = cell_ops.keyed_measurements(self.events)
+        rows = rows.withColumn("tb", day_block(F.col("charttime"), self.options.block_days))
+        return cell_ops.first_per_cell(rows, STEP + ["tb", "end_time", "itemid"])
 
     @cached_property
     def sparse_steps(self) -> DataFrame:
         entries = F.map_from_entries(F.collect_list(F.struct("itemid", "value")))
         steps = (self.cells.repartition(*BLOCK)
                  .groupBy(*STEP, "tb", "end_time").agg(entries.alias("m")))
-        return materialize(steps)
+        return materialize(steps, "sparse_steps")
 
     @cached_property
     def stats(self) -> ItemStats:
@@ -153,7 +153,8 @@ class StepMatrix:
     def _blocks(self, col: str, scope: str) -> DataFrame:
         width = self.stats.width
         ff = fill_ops.fill_in_blocks(self.dense_with(col), col, width)
-        blocks = fill_ops.stay_offsets(fill_ops.block_summary(ff, col, width))
+        blocks = fill_ops.stay_offsets(
+            fill_ops.block_summary(ff, col, width, with_first=(scope != "global")))
         if scope == "global":
             blocks = fill_ops.global_carry(blocks, width, self.options.superblock_subjects)
             keep = ["carry"]
@@ -161,7 +162,7 @@ class StepMatrix:
             blocks = fill_ops.stay_carry(blocks, width)
             keep = ["carry", "stay_first"]
         blocks = blocks.select(*BLOCK, "step_offset", "n_steps", *keep)
-        return broadcast_if_small(materialize(blocks), self.options.broadcast_rows)
+        return broadcast_if_small(materialize(blocks, "blocks"), self.options.broadcast_rows)
 
     def dense_with(self, col: str) -> DataFrame:
         """Dense steps whose array column ``col`` is ``vals`` or a derived array."""
