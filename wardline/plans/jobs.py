@@ -585,6 +585,18 @@ def score_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.score(loaded, rows).select(*WINDOW_KEY, "pred_z", "pred_hours")
 
 
+def fit_sequence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the recurrent network data-parallel with early stopping; score the test windows."""
+    from wardline.plans import sequence_training
+    ts = _training_set(spark, tables_dir, "fit_sequence_model")
+    fit = sequence_training.fit_sequence_model(spark, ts, f"{ts.path}/sequence_model")
+    test = modeling.split_windows(ts.windows).where(F.col("split") == "test")
+    preds = sequence_training.predict_windows(spark, fit, test, ts.options.window, ts.stats.width)
+    out = preds.select(*WINDOW_KEY, "y_hours",
+                       restore(F.col("pred_z"), ts.label_mean, ts.label_std).alias("pred_hours"))
+    return _write_and_read(spark, out, f"{ts.path}/sequence_model/test_predictions")
+
+
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, split, fit, save, reload, score the test windows and report error in hours."""
     ts, fitted, loaded = _fit_and_save(spark, tables_dir, "train_and_evaluate")
