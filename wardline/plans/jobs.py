@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline import STEP, WINDOW_KEY
-from wardline.functions.split import hash_split
 from wardline.models.store import load_model
 from wardline.operators import cohort as cohort_ops
 from wardline.operators import history as history_ops
@@ -21,7 +20,7 @@ from wardline.operators import quality as quality_ops
 from wardline.operators.scale import label_stats, restore
 from wardline.operators.sequences import flatten_windows
 from wardline.plans import modeling
-from wardline.plans.training_set import (NO_WINDOWS, Options, StepMatrix, TrainingSet,
+from wardline.plans.training_set import (Options, StepMatrix, TrainingSet,
                                          build_training_set as build_windows)
 from wardline.session import new_work_dir
 from wardline.sources import exports as export_ops

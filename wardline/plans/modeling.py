@@ -12,7 +12,6 @@ from wardline.functions.split import hash_split
 from wardline.models.linear import LinearModel, fit_huber_linear
 from wardline.models.store import SavedModel, load_model, save_model
 from wardline.operators.scale import restore
-from wardline.operators.sequences import flatten_windows
 from wardline.plans.training_set import TrainingSet
 
 SPLIT_SEED = 42
@@ -25,15 +24,8 @@ def split_windows(windows: DataFrame, seed: int = SPLIT_SEED, by: str = "window"
     return windows.withColumn("split", hash_split(seed, *keys))
 
 
-def feature_rows(ts: TrainingSet, seed: int = SPLIT_SEED) -> DataFrame:
-    """Flattened windows with ``y_hours``, ``y_z`` and ``split``."""
-    flat = flatten_windows(ts.windows, ts.stats.width, ts.options.window).drop("n_steps", "n_features")
-    labels = ts.windows.select("subject_id", "hadm_id", "pos", "y_hours", "y_z")
-    return split_windows(flat.join(labels, ["subject_id", "hadm_id", "pos"]), seed)
-
-
 def features_of(ts: TrainingSet, seed: int = SPLIT_SEED) -> DataFrame:
-    """Like :func:`feature_rows` but without a join: flatten in the same projection."""
+    """Flattened windows (``features``) with ``y_hours``, ``y_z`` and ``split``."""
     return split_windows(ts.windows.select(
         "subject_id", "hadm_id", "pos", F.flatten("xs").alias("features"), "y_hours", "y_z"), seed)
 
