@@ -45,7 +45,7 @@ class Options:
     """Settings of the training-set job.
 
     ``window``: steps per window (L).  ``fill_scope``: ``'global'`` carries values
-    across stays in key order, as the original loader does; ``'stay'`` keeps them
+    across stays in key order (one table-wide fill, the default); ``'stay'`` keeps them
     inside a stay and drops stays that never measured an item.  The remaining
     settings size the pieces work is split into and never change results.
     """
