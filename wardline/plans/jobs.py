@@ -178,7 +178,7 @@ def hours_to_event(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def number_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each step's 0-based position in its stay's time order and the stay's length."""
-    return _matrix(spark, tables_dir).filled("global").select(*STEP, "step", "n_steps")
+    return _matrix(spark, tables_dir).numbered().select(*STEP, "step", "n_steps")
 
 
 def _stay_lengths(m: StepMatrix) -> DataFrame:

@@ -205,6 +205,20 @@ class StepMatrix:
                    .where(F.forall("filled", lambda v: v.isNotNull())))
         return out.drop("ff_block", "rn", "carry", "stay_first", "step_offset")
 
+    def numbered(self) -> DataFrame:
+        """Steps with ``step`` (0-based in the stay) and ``n_steps``, without filling."""
+        from pyspark.sql import Window
+
+        ordered = Window.partitionBy(*BLOCK).orderBy(*fill_ops.WITHIN)
+        ranked = (self.sparse_steps.select(*STEP, "tb", "end_time")
+                  .withColumn("rn", F.row_number().over(ordered) - 1))
+        blocks = fill_ops.stay_offsets(ranked.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("n_block")))
+        blocks = broadcast_if_small(materialize(blocks.select(*BLOCK, "step_offset", "n_steps"), "offsets"),
+                                    self.options.broadcast_rows)
+        return (ranked.join(blocks, BLOCK, "inner")
+                .withColumn("step", (F.col("step_offset") + F.col("rn")).cast("int"))
+                .withColumn("n_steps", F.col("n_steps").cast("int")))
+
     def scaled(self, scope: str | None = None) -> DataFrame:
         """Filled steps with ``x`` (unit-range features) and ``hours_left``."""
         return (self.filled(scope)
