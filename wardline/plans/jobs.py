@@ -514,6 +514,13 @@ def error_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metric_ops.error_by_split(_predictions(spark, tables_dir))
 
 
+def error_by_stay_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test error per 500-hour band of the stay's recorded length, per run."""
+    lengths = quality_ops.stay_lengths(
+        read_table(spark, tables_dir, "admissions", ["row_id", "hadm_id", "admittime", "dischtime"]))
+    return metric_ops.error_by_stay_length(_predictions(spark, tables_dir), lengths)
+
+
 def approx_error_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of absolute test error per run."""
     return metric_ops.approx_error_quantiles(_predictions(spark, tables_dir))
