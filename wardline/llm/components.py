@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.llm.tables import written
 from wardline.session import new_work_dir
 
 
@@ -18,22 +19,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     folder = new_work_dir(spark, "components")
-    edges = _written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                      .where("a > b").distinct(), f"{folder}/0")
     state, step = None, 0
     while (now := _fingerprint(edges)) != state:
         state, step = now, step + 1
-        edges = _written(_small_star(_large_star(edges)), f"{folder}/{step}")
+        edges = written(_small_star(_large_star(edges)), f"{folder}/{step}")
     roots = edges.select(F.col("b").alias("node")).distinct()
     return (edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
             .union(roots.select("node", F.col("node").alias("component"))))
 
 
-def _written(edges: DataFrame, path: str) -> DataFrame:
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
-
-
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 

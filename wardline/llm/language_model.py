@@ -15,60 +15,66 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.context_tree import Subtree
-from wardline.llm.text import slices, spaced_words, utf8, word_hashes, words
+from wardline.llm.text import IS_SPACE, slices, utf8, word_hashes, words
+from wardline.llm.tables import written
 from wardline.session import new_work_dir
 
 DEPTH = 5
 END = 10
-_WORD = np.uint64(1 << 63)
-
-
-def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray,
-           n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gram of every byte of the texts, end marks included, and its text."""
-    spaced, at = spaced_words(data, starts, ends)
-    owner = np.repeat(text, np.diff(at))
-    lengths = np.bincount(owner, minlength=n_texts) + 1
-    first = np.cumsum(lengths) - lengths
-    stream = np.full(len(spaced) + n_texts, END, np.uint64)
-    stream[np.arange(len(spaced)) + owner] = spaced
-    owner = np.repeat(np.arange(n_texts), lengths)
-    place = np.arange(len(stream)) - first[owner]
-    grams = stream.copy()
-    for back in range(1, DEPTH + 1):
-        before = np.full(len(stream), END, np.uint64)
-        before[back:] = stream[:-back]
-        before[place < back] = END
-        grams |= before << np.uint64(8 * (DEPTH + 1 - back))
-    return grams, owner
-
-
-def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Grams and word keys of a batch, each with its text."""
-    data, offsets = utf8(batch.column("text"), lower=True)
+_WORD = np.uint64(1 << 62)
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte of the texts, end marks included, and how many each text has."""
+    n = len(texts)
+    # Each text is followed by line breaks: one may part its last word from what follows,
+    # the others are the end mark and the context of the next text's first bytes.
+    padding = pa.scalar("\n" * (DEPTH + 1), pa.large_string())
+    empty = pa.scalar("", pa.large_string())
+    data, offsets = utf8(pc.binary_join_element_wise(
+        pc.fill_null(texts.cast(pa.large_string()), ""), empty, padding), lower=True)
+    inside = ~IS_SPACE[data]
+    keep = inside.copy()
+    keep[1:] |= inside[:-1]
+    marks = (offsets[1:, None] - np.arange(DEPTH, 0, -1)).ravel()
+    keep[marks] = True
+    data = np.where(inside, data, np.uint8(32))
+    data[marks] = END
+    sizes = np.add.reduceat(keep, offsets[:-1], dtype=np.int64) if n else np.zeros(0, np.int64)
+
+    stream = np.concatenate([np.full(7, END, np.uint8), data[keep]])
+    last_eight = np.ndarray(len(stream) - 7, "<u8", stream, strides=(1,))
+    context = last_eight >> np.uint64(8 * (7 - DEPTH)) & np.uint64((1 << 8 * DEPTH) - 1)
+    grams = context << np.uint64(8) | last_eight >> np.uint64(56)
+    real = np.ones(len(grams), bool)
+    ends = np.cumsum(sizes)
+    real[(ends[:, None] - np.arange(1, DEPTH)).ravel()] = False
+    return grams[real], sizes - (DEPTH - 1)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every word of the texts, and its text."""
+    data, offsets = utf8(texts, lower=True)
     starts, ends, text = words(data, offsets)
-    return (*_grams(data, starts, ends, text, batch.num_rows), word_hashes(data, starts, ends) | _WORD, text)
+    return word_hashes(data, starts, ends) >> np.uint64(2) | _WORD, text
 
 
 def _requests(block: pa.Table) -> pa.Table:
     """Distinct keys of a block, with how often its training texts hold each."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in slices(block.to_batches()):
-        train = batch.column("train").to_numpy(zero_copy_only=False)
-        grams, gram_text, tokens, token_text = _read(batch)
-        found = [keys]
-        sums = [counts]
-        for key, text in ((grams, gram_text), (tokens, token_text)):
-            for kind in (True, False):
-                unique, n = np.unique(key[train[text] == kind], return_counts=True)
+    found, sums = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for train in (True, False):
+        for batch in slices(block.filter(pc.equal(block.column("train"), train)).to_batches()):
+            for keys in (_grams(batch.column("text"))[0], _tokens(batch.column("text"))[0]):
+                unique, counts = np.unique(keys, return_counts=True)
                 found.append(unique)
-                sums.append(n * kind)
-        keys, place = np.unique(np.concatenate(found), return_inverse=True)
-        counts = np.bincount(place, weights=np.concatenate(sums), minlength=len(keys)).astype(np.int64)
+                sums.append(counts * train)
+    keys, place = np.unique(np.concatenate(found), return_inverse=True)
+    counts = np.bincount(place, weights=np.concatenate(sums), minlength=len(keys)).astype(np.int64)
     number = np.full(len(keys), block.column("block")[0].as_py(), np.int32)
     return pa.table({"block": number, "key": keys.view(np.int64), "n": counts})
 
@@ -125,15 +131,18 @@ def _gram_values(grams: DataFrame) -> DataFrame:
     return grams.groupBy("near").applyInArrow(run, "key long, value double")
 
 
-def _sums(queries: np.ndarray, text: np.ndarray, keys: np.ndarray, values: list[np.ndarray],
-          n_texts: int) -> list[np.ndarray]:
-    """For each text, the sums of the values found under its queries."""
-    order = np.argsort(queries)
-    place = np.searchsorted(keys, queries[order])
-    return [np.bincount(text[order], weights=v[place], minlength=n_texts) for v in values]
+def _gram_sums(grams: np.ndarray, sizes: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each text, the sum of the values of its grams."""
+    # A gram leaves 16 bits free, which hold its text: sorting then needs no index.
+    queries = np.sort(grams << np.uint64(16) | np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes))
+    grams = queries >> np.uint64(16)
+    first = np.append(True, grams[1:] != grams[:-1])
+    found = values[np.searchsorted(keys, grams[first])]
+    text = (queries & np.uint64(0xFFFF)).astype(np.int64)
+    return np.bincount(text, weights=found[np.cumsum(first) - 1], minlength=len(sizes))
 
 
-def score_texts(docs: DataFrame, train: Column, block_bytes: int = 24 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, block_bytes: int = 16 << 20) -> DataFrame:
     """Score every whole text; learn from the rows where ``train`` holds.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens that occur
@@ -148,17 +157,17 @@ def score_texts(docs: DataFrame, train: Column, block_bytes: int = 24 << 20) ->
     n_blocks = math.ceil((size + 1) / block_bytes)
     docs = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"),
                        F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int").alias("block"))
-    path = f"{new_work_dir(spark, 'language-model')}/requests"
-    docs.groupBy("block").applyInArrow(_requests, "block int, key long, n long").write.parquet(path)
-    requests = spark.read.schema("block int, key long, n long").parquet(path)
-
-    totals = requests.groupBy("key").agg(F.sum("n").alias("n"))
-    counted = totals.where("key < 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.expr("count_if(n > 0)")).first()
+    folder = new_work_dir(spark, "language-model")
+    requests = written(docs.groupBy("block").applyInArrow(_requests, "block int, key long, n long"),
+                        f"{folder}/requests")
+    totals = written(requests.groupBy("key").agg(F.sum("n").alias("n")), f"{folder}/totals")
+    is_word = F.col("key") >= int(_WORD)
+    counted = totals.where(is_word).agg(F.coalesce(F.sum("n"), F.lit(0)), F.expr("count_if(n > 0)")).first()
     ends = docs.where("train").count()
     n_train, n_distinct = counted[0] + ends, counted[1] + (ends > 0)
     floor = math.log10(n_train + 0.5 * (n_distinct + 1))
-    grams = totals.where("key >= 0").withColumn("near", F.shiftright("key", 32).cast("int"))
-    values = _gram_values(grams).union(totals.where("key < 0").select("key", F.col("n").cast("double")))
+    grams = totals.where(~is_word).withColumn("near", F.shiftright("key", 32).cast("int"))
+    values = _gram_values(grams).union(totals.where(is_word).select("key", F.col("n").cast("double")))
     answers = requests.select("block", "key").join(values, "key")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -171,17 +180,19 @@ def score_texts(docs: DataFrame, train: Column, block_bytes: int = 24 << 20) ->
         parts = []
         for batch in slices(block.to_batches()):
             n = batch.num_rows
-            grams, gram_text, tokens, token_text = _read(batch)
-            model, = _sums(grams, gram_text, keys, [value], n)
-            base, known = _sums(tokens, token_text, keys, token_values, n)
+            grams, sizes = _grams(batch.column("text"))
+            model = _gram_sums(grams, sizes, keys, value)
+            tokens, text = _tokens(batch.column("text"))
+            place = np.searchsorted(keys, tokens)
+            base, known = (np.bincount(text, weights=v[place], minlength=n) for v in token_values)
             parts.append(pa.table({
                 "doc_id": batch.column("doc_id"),
-                "n_tokens": np.bincount(token_text, minlength=n) + 1,
+                "n_tokens": np.bincount(text, minlength=n) + 1,
                 "n_known": known.astype(np.int64) + (ends > 0),
                 "train_tokens": np.full(n, n_train, np.int64),
                 "base_score": base + math.log10(ends + 0.5) - floor,
                 "score": model,
-                "bits_per_byte": -model * math.log2(10) / np.bincount(gram_text, minlength=n)}))
+                "bits_per_byte": -model * math.log2(10) / sizes}))
         return pa.concat_tables(parts)
 
     return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.text import scramble, slices
+from wardline.llm.tables import written
 from wardline.session import new_work_dir
 
 _FACTOR = 0x9E3779B97F4A7C15
@@ -64,18 +65,18 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "lines")
-    occurrences = _written(_lines(docs, min_chars).select("doc_id", "pos", F.xxhash64("line").alias("hash")),
+    occurrences = written(_lines(docs, min_chars).select("doc_id", "pos", F.xxhash64("line").alias("hash")),
                            f"{folder}/occurrences")
     first = F.struct("doc_id", "pos")
-    distinct = _written(occurrences.groupBy("hash").agg(F.min(first).alias("first"), F.count("*").alias("n")),
+    distinct = written(occurrences.groupBy("hash").agg(F.min(first).alias("first"), F.count("*").alias("n")),
                         f"{folder}/distinct")
 
     keys = (_lines(docs, min_chars).select("doc_id", "pos", F.explode(F.expr(_half_keys())).alias("key"))
             .join(distinct.select("first.*"), ["doc_id", "pos"], "left_semi"))
-    keys = _written(keys, f"{folder}/halves")
+    keys = written(keys, f"{folder}/halves")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     wanted = keys.join(shared, "key", "left_semi").select("doc_id", "pos").distinct()
-    candidates = _written(_lines(docs, min_chars).join(wanted, ["doc_id", "pos"]).select("doc_id", "pos", "line"),
+    candidates = written(_lines(docs, min_chars).join(wanted, ["doc_id", "pos"]).select("doc_id", "pos", "line"),
                           f"{folder}/candidates")
     near = _near_copies(candidates)
 
@@ -86,11 +87,6 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     return exact.union(gone)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _near_copies(lines: DataFrame) -> DataFrame:
     """``doc_id`` and ``pos`` of distinct lines within one edit of an earlier one."""
     id_type = lines.schema["doc_id"].dataType.simpleString()

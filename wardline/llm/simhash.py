@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.components import connected_components
+from wardline.llm.tables import written
 from wardline.llm.text import slices, spaced_words, utf8, words
 from wardline.session import new_work_dir
 
@@ -36,7 +37,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     words is one shingle; a text without words, or null, has fingerprint zero.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=1 << 21):
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(simhash(batch.column("text"), shingle_words).view(np.int64))],
                 ["doc_id", "fp"])
@@ -160,11 +161,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     null id get a fingerprint and the component of their fingerprint, and never name
     one.  Repeated rows share a component.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    path = f"{new_work_dir(spark, 'simhash')}/fingerprints"
-    marked = fingerprints(docs, shingle_words)
-    marked.write.parquet(path)
-    marked = spark.read.schema(marked.schema).parquet(path)
+    marked = written(fingerprints(docs, shingle_words),
+                     f"{new_work_dir(docs.sparkSession, 'simhash')}/fingerprints")
     groups = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     joined = connected_components(link(groups.select("fp"), max_bits))
     groups = groups.join(joined.withColumnRenamed("node", "fp"), "fp", "left").select(

@@ -20,8 +20,8 @@ LOWER[65:91] += 32
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``max_bytes`` of text, or one row.
+           max_bytes: int = 2 << 20, max_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``max_bytes`` of text and ``max_rows`` rows, or one row.
 
     Bounds the memory of whatever works on a slice, however long the texts are.
     """
@@ -32,7 +32,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
         start, done = 0, 0
         while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
+            stop = max(start + 1, min(start + max_rows, int(np.searchsorted(ends, done + max_bytes, side="right"))))
             yield batch.slice(start, stop - start)
             start, done = stop, int(ends[stop - 1])
 
