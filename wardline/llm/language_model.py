@@ -125,10 +125,10 @@ def _gram_values(grams: DataFrame) -> DataFrame:
         at = [((r.context >> np.uint64(8)).astype(int), (r.bits | np.uint64(1 << i)).astype(int))
               for i, r in enumerate(tree.roots)]
         mixed, left = short.value
-        return pa.table({"key": tree.grams.view(np.int64),
-                         "value": tree.log10_probability([mixed[x] for x in at], [left[x] for x in at])})
+        value = tree.log10_probability([mixed[x] for x in at], [left[x] for x in at])
+        return pa.table({"key": tree.grams.view(np.int64), "value": value.astype(np.float32)})
 
-    return grams.groupBy("near").applyInArrow(run, "key long, value double")
+    return grams.groupBy("near").applyInArrow(run, "key long, value float")
 
 
 def _gram_sums(grams: np.ndarray, sizes: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -167,14 +167,14 @@ def score_texts(docs: DataFrame, train: Column, block_bytes: int = 16 << 20) ->
     n_train, n_distinct = counted[0] + ends, counted[1] + (ends > 0)
     floor = math.log10(n_train + 0.5 * (n_distinct + 1))
     grams = totals.where(~is_word).withColumn("near", F.shiftright("key", 32).cast("int"))
-    values = _gram_values(grams).union(totals.where(is_word).select("key", F.col("n").cast("double")))
+    values = _gram_values(grams).union(totals.where(is_word).select("key", F.col("n").cast("float")))
     answers = requests.select("block", "key").join(values, "key")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         keys = found.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        keys, value = keys[order], found.column("value").to_numpy()[order]
+        keys, value = keys[order], found.column("value").to_numpy()[order].astype(float)
         count = np.maximum(value, 0)
         token_values = [np.log10(count + 0.5) - floor, (count > 0).astype(float)]
         parts = []

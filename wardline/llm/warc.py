@@ -69,7 +69,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20,
     rows = marks.unionByName(pages.select(
         "page_id", F.lit(1).alias("kind"), F.sha1(F.coalesce("html", F.lit(""))).alias("digest"),
         F.lit(None).cast("long").alias("refers_to"), "url", "html"))
-    rows = rows.withColumn("place", F.col("page_id").cast("double"))
+    rows = rows.withColumn("place", F.coalesce(F.col("page_id").cast("double"), F.lit(math.nan)))
     if cuts:
         rows = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="place", outputCol="shard",
                           handleInvalid="keep").transform(rows)
