@@ -18,6 +18,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.llm.tables import written
+from wardline.session import new_work_dir
+
 REACH = 400
 
 #: kind, role, pattern, group whose length counts, its least length
@@ -103,7 +106,8 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     zero and empty spans.  Repeated rows give equal rows; null ids are allowed.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    spans = _spans(rows)
+    # Written down, so that the texts are searched once for all uses below.
+    spans = written(_spans(rows), f"{new_work_dir(docs.sparkSession, 'credentials')}/spans")
     reported = spans.where(F.col("kind") < len(STRONG)).union(_linked(spans))
     by_row = reported.groupBy("row_key").agg(
         F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("all"))
