@@ -19,10 +19,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.llm.tables import written
 from wardline.llm.text import slices, utf8
+from wardline.session import new_work_dir
 
 UNDETERMINED = "und"
 ORDERS = (3, 5)
@@ -95,7 +97,9 @@ def fit_filters(labelled: DataFrame, min_share: float = 2e-5, slot_bits: int = 2
     counts = (labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
               .mapInArrow(count, "lang string, order int, gram long, n long")
               .groupBy("lang", "order", "gram").agg(F.sum("n").alias("n")))
-    frequent = (counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "order")))
+    counts = written(counts, f"{new_work_dir(labelled.sparkSession, 'language')}/grams")
+    totals = counts.groupBy("lang", "order").agg(F.sum("n").alias("total"))
+    frequent = (counts.join(totals, ["lang", "order"])
                 .where(F.col("n") >= min_share * F.col("total")).select("lang", "gram").toArrow())
     languages = tuple(sorted(pc.unique(frequent.column("lang")).to_pylist()))
     if len(languages) > MAX_LANGUAGES:
