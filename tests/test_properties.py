@@ -27,7 +27,7 @@ def _rows(df):
 
 
 def test_results_do_not_depend_on_piece_sizes(spark, tables, training_set):
-    other = Options(block_days=7, superblock_subjects=1, sequence_block_steps=16, broadcast_rows=0)
+    other = Options(block_days=7, superblock_subjects=1, sequence_block_steps=16)
     again = build_training_set(spark, tables["chartevents"], tables["labevents"], tables["admissions"],
                                new_work_dir(spark, "test-props"), other)
     assert _rows(again.windows) == _rows(training_set.windows)

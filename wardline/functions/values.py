@@ -54,7 +54,7 @@ def unparsed_reason(value: Column) -> Column:
             .when(text == "", "empty")
             .when(F.lower(text).isin(NULL_WORDS), "null_word")
             .when(text.rlike(r"[^\x00-\x7F]"), "non_ascii")
-            .when(strip_marks(value).rlike(DECIMAL_PATTERN), "non_finite")
+            .when(text.rlike(DECIMAL_PATTERN), "non_finite")
             .otherwise("not_numeric"))
 
 

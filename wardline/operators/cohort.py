@@ -75,8 +75,6 @@ def conflicting_admissions(admissions: DataFrame) -> DataFrame:
 def cohort_events(events: DataFrame, cohort: DataFrame) -> DataFrame:
     """Each event paired with every cohort row of its stay (equal subject and stay ids).
 
-    ``cohort`` should already be marked for broadcast when small (see
-    :func:`wardline.operators.joins.broadcast_if_small`); the event side is then
-    never shuffled for this join.
+    Adaptive execution broadcasts a small cohort, and splits a long stay otherwise.
     """
     return events.join(cohort, STAY, "inner")

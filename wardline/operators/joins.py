@@ -1,11 +1,8 @@
-"""Join helpers that broadcast a side only after measuring it."""
+"""Helpers for tables that several joins read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -22,15 +19,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count is taken on the (already materialized) table; larger tables are left
-    to a shuffle join, where adaptive execution splits skewed partitions.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
     """Hash-spread ``df`` over the cluster's cores when its scan yields fewer splits.
 

@@ -20,7 +20,7 @@ from wardline.operators import quality as quality_ops
 from wardline.operators.scale import label_stats, restore
 from wardline.operators.sequences import flatten_windows
 from wardline.plans import modeling
-from wardline.plans.training_set import (Options, StepMatrix, TrainingSet,
+from wardline.plans.training_set import (LabelSet, Options, StepMatrix, TrainingSet, build_labels,
                                          build_training_set as build_windows)
 from wardline.session import new_work_dir
 from wardline.sources import exports as export_ops
@@ -52,6 +52,11 @@ def _training_set(spark: SparkSession, tables_dir: str, job: str, row_cap: int |
                          new_work_dir(spark, job), Options(**options))
 
 
+def _labels(spark: SparkSession, tables_dir: str) -> LabelSet:
+    t = _tables(spark, tables_dir)
+    return build_labels(t["chartevents"], t["labevents"], t["admissions"])
+
+
 def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return quality_ops.tagged_sources(t["chartevents"], t["labevents"])
@@ -151,7 +156,7 @@ def global_fill_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def require_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step and window counts of the training-set job; fails when either is zero."""
-    ts = _training_set(spark, tables_dir, "require_rows")  # raises when either is zero
+    ts = _labels(spark, tables_dir)  # raises when either is zero
     steps = ts.matrix.sparse_steps.agg(F.count(F.lit(1)).alias("n_steps"))
     return steps.select("n_steps", F.lit(ts.n_windows).cast("long").alias("n_windows"))
 
@@ -211,7 +216,7 @@ def sliding_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_step_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each window's label: hours left at the first step after it (NULL kept)."""
-    return _matrix(spark, tables_dir).windows().select(*WINDOW_KEY, "label_time", "y_hours")
+    return _matrix(spark, tables_dir).labels().select(*WINDOW_KEY, "label_time", "y_hours")
 
 
 def sequence_tensor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,38 +227,38 @@ def sequence_tensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, population std, min, max and negatives of the window labels."""
-    ts = _training_set(spark, tables_dir, "target_stats")
+    ts = _labels(spark, tables_dir)
     return label_stats(ts.windows)
 
 
 def standardize_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window labels standardized with the label mean and population std."""
-    ts = _training_set(spark, tables_dir, "standardize_target")
+    ts = _labels(spark, tables_dir)
     return ts.windows.select(*WINDOW_KEY, "y_hours", "y_z")
 
 
 def restore_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardized labels turned back into hours with the saved statistics."""
-    ts = _training_set(spark, tables_dir, "restore_target")
+    ts = _labels(spark, tables_dir)
     return ts.windows.select(*WINDOW_KEY, "y_z",
                              restore(F.col("y_z"), ts.label_mean, ts.label_std).alias("y_restored"))
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each window on train or test, about 80/20, by a seeded hash of its keys."""
-    ts = _training_set(spark, tables_dir, "split_train_test")
+    ts = _labels(spark, tables_dir)
     return modeling.split_windows(ts.windows.select(*WINDOW_KEY))
 
 
 def split_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leak-free split: a seeded hash of the subject decides every window's side."""
-    ts = _training_set(spark, tables_dir, "split_by_subject")
+    ts = _labels(spark, tables_dir)
     return modeling.split_windows(ts.windows.select(*WINDOW_KEY), by="subject")
 
 
 def split_leakage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much the window-level split leaks: stays and subjects on both sides."""
-    ts = _training_set(spark, tables_dir, "split_leakage_audit")
+    ts = _labels(spark, tables_dir)
     rows = modeling.split_windows(ts.windows.select(*WINDOW_KEY))
     is_test = (F.col("split") == "test").cast("int")
     stays = rows.groupBy("subject_id", "hadm_id").agg(F.min(is_test).alias("lo"), F.max(is_test).alias("hi"))
@@ -273,13 +278,13 @@ def split_leakage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_mean_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the mean train label for every test window: the bar to beat."""
-    ts = _training_set(spark, tables_dir, "baseline_mean_predictor")
+    ts = _labels(spark, tables_dir)
     return modeling.mean_baseline(modeling.split_windows(ts.windows))
 
 
 def approx_label_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of the window labels in hours (bounded sketch)."""
-    ts = _training_set(spark, tables_dir, "approx_label_quantiles")
+    ts = _labels(spark, tables_dir)
     qs = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
     values = ts.windows.agg(F.percentile_approx("y_hours", qs, 10_000).alias("v"))
     return (values.select(F.posexplode("v").alias("i", "value"))

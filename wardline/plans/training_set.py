@@ -31,12 +31,12 @@ from wardline.functions.time import day_block, hours_between
 from wardline.operators import cells as cell_ops
 from wardline.operators import cohort as cohort_ops
 from wardline.operators import fill as fill_ops
-from wardline.operators.joins import broadcast_if_small, materialize, spread
+from wardline.operators.joins import materialize, spread
 from wardline.operators.scale import label_stats, minmax_scale, standardize
 from wardline.operators.sequences import sliding_windows
 
 BLOCK = fill_ops.BLOCK
-NO_STEPS = "No valid data remaining after cleaning and removing missing values"
+NO_STEPS = "No valid data: no measurement has a stay, a time and a usable number"
 NO_WINDOWS = "No sequences could be created: no stay has more steps than the window length"
 
 
@@ -54,7 +54,6 @@ class Options:
     block_days: int = 1
     superblock_subjects: int = 1024
     sequence_block_steps: int = 4096
-    broadcast_rows: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -72,14 +71,14 @@ class ItemStats:
         return len(self.vocab)
 
 
-def build_cohort(chart: DataFrame, admissions: DataFrame, broadcast_rows: int) -> DataFrame:
+def build_cohort(chart: DataFrame, admissions: DataFrame) -> DataFrame:
     """Cohort rows ``(subject_id, hadm_id, hospital_expire_flag, end_time)``, written once."""
     cohort = cohort_ops.observed_cohort(admissions, chart)
     ends = cohort_ops.lookup_end_time(admissions).withColumnRenamed("dischtime", "end_time")
     rows = (cohort.select("subject_id", "hadm_id", "hospital_expire_flag")
             .join(ends, "hadm_id", "left")
             .select("subject_id", "hadm_id", "hospital_expire_flag", "end_time"))
-    return broadcast_if_small(materialize(rows, "cohort"), broadcast_rows)
+    return materialize(rows, "cohort")
 
 
 class StepMatrix:
@@ -96,7 +95,7 @@ class StepMatrix:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return build_cohort(self.chart, self.admissions, self.options.broadcast_rows)
+        return build_cohort(self.chart, self.admissions)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -106,9 +105,17 @@ class StepMatrix:
 
     @cached_property
     def cells(self) -> DataFrame:
-        rows = cell_ops.keyed_measurements(self.events)
-        rows = rows.withColumn("tb", day_block(F.col("charttime"), self.options.block_days))
-        return cell_ops.first_per_cell(rows, STEP + ["tb", "end_time", "itemid"])
+        """One value per step and item.
+
+        Events are reduced before they meet the cohort: the winner does not depend on
+        the death flag, and the full cell key spreads a long stay over all tasks.
+        """
+        cell = ["subject_id", "hadm_id", "charttime", "itemid"]
+        rows = cell_ops.keyed_measurements(
+            cohort_ops.union_sources(spread(self.chart), spread(self.lab)), cell[:3])
+        flags = self.cohort.where(F.col("hospital_expire_flag").isNotNull()).distinct()
+        return (cell_ops.first_per_cell(rows, cell).join(flags, ["subject_id", "hadm_id"])
+                .withColumn("tb", day_block(F.col("charttime"), self.options.block_days)))
 
     @cached_property
     def sparse_steps(self) -> DataFrame:
@@ -162,7 +169,7 @@ class StepMatrix:
             blocks = fill_ops.stay_carry(blocks, width)
             keep = ["carry", "stay_first"]
         blocks = blocks.select(*BLOCK, "step_offset", "n_steps", *keep)
-        return broadcast_if_small(materialize(blocks, "blocks"), self.options.broadcast_rows)
+        return materialize(blocks, "blocks")
 
     def dense_with(self, col: str) -> DataFrame:
         """Dense steps whose array column ``col`` is ``vals`` or a derived array."""
@@ -213,12 +220,22 @@ class StepMatrix:
         ranked = (self.sparse_steps.select(*STEP, "tb", "end_time")
                   .withColumn("rn", F.row_number().over(ordered) - 1))
         blocks = fill_ops.stay_offsets(ranked.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("n_block")))
-        blocks = broadcast_if_small(materialize(blocks.select(*BLOCK, "step_offset", "n_steps"), "offsets"),
-                                    self.options.broadcast_rows)
+        blocks = materialize(blocks.select(*BLOCK, "step_offset", "n_steps"), "offsets")
         return (ranked.join(blocks, BLOCK, "inner")
                 .withColumn("step", (F.col("step_offset") + F.col("rn")).cast("int"))
                 .withColumn("n_steps", F.col("n_steps").cast("int")))
 
+    def labels(self) -> DataFrame:
+        """Keys, ``label_time`` and ``y_hours`` of all windows, without their features.
+
+        A window's label is the hours left at the first step after it, so numbering the
+        steps is enough; nothing is filled or cut.
+        """
+        return (self.numbered().where(F.col("step") >= self.options.window)
+                .select("subject_id", "hadm_id", (F.col("step") - self.options.window).cast("int").alias("pos"),
+                        F.col("charttime").alias("label_time"),
+                        hours_between(F.col("charttime"), F.col("end_time")).alias("y_hours")))
+
     def scaled(self, scope: str | None = None) -> DataFrame:
         """Filled steps with ``x`` (unit-range features) and ``hours_left``."""
         return (self.filled(scope)
@@ -244,6 +261,31 @@ class TrainingSet:
     matrix: StepMatrix
 
 
+@dataclass(frozen=True)
+class LabelSet:
+    """The labels of a training set without its features."""
+    windows: DataFrame          # subject_id, hadm_id, pos, y_hours, y_z
+    label_mean: float
+    label_std: float | None
+    n_windows: int
+    matrix: StepMatrix
+
+
+def build_labels(chart: DataFrame, lab: DataFrame, admissions: DataFrame,
+                 options: Options = Options()) -> LabelSet:
+    """The labels that :func:`build_training_set` gives, at a fraction of its cost.
+
+    Raises ``ValueError`` when no step or no window remains.
+    """
+    matrix = StepMatrix(chart, lab, admissions, options)
+    rows = materialize(matrix.labels().where(F.col("y_hours").isNotNull()).drop("label_time"), "labels")
+    label = label_stats(rows).first()
+    if label["n"] == 0:
+        raise ValueError(NO_STEPS if matrix.sparse_steps.isEmpty() else NO_WINDOWS)
+    return LabelSet(rows.withColumn("y_z", standardize(F.col("y_hours"), label["mean"], label["std"])),
+                    label["mean"], label["std"], int(label["n"]), matrix)
+
+
 def write_metadata(spark: SparkSession, path: str, stats: ItemStats, options: Options,
                    label: dict) -> None:
     """Save vocabulary, per-item min and max, window settings and label statistics."""

@@ -22,7 +22,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.joins import broadcast_if_small
 from wardline.sources.exports import ingest_exports
 
 OUTPUT_COLUMNS = ["path", "line_no", "source", "subject_id", "hadm_id", "charttime",
@@ -58,15 +57,19 @@ def cached_exports(spark: SparkSession, lines: DataFrame, cache_dir: str,
     todo = fps if done is None else fps.join(done, "fp", "left_anti")
     if not todo.isEmpty():
         run = "r" + uuid.uuid4().hex
-        fresh_lines = lines.join(broadcast_if_small(todo.select("path")), "path", "left_semi")
+        fresh_lines = lines.join(todo.select("path"), "path", "left_semi")
         rows, _ = ingest_exports(fresh_lines, row_cap)
         (rows.join(todo, "path").select(*columns, "fp")
          .write.partitionBy("fp").parquet(f"{cache_dir}/data/run={run}"))
         todo.select("fp").write.parquet(f"{cache_dir}/manifest/run={run}")
         manifest = spark.read.parquet(f"{cache_dir}/manifest")
         done = manifest.groupBy("fp").agg(F.min("run").alias("run"))
+    # Declared, since runs may hold other columns, or none if all files were rejected.
+    kinds = {"path": "string", "line_no": "int", "source": "string", "subject_id": "bigint", "hadm_id": "bigint",
+             "charttime": "timestamp_ntz", "itemid": "bigint", "value": "string"}
+    schema = ", ".join(f"{c} {kinds[c]}" for c in columns) + ", run string, fp string"
     wanted = fps.join(done, "fp", "inner").select("fp", "run")
-    data = spark.read.parquet(f"{cache_dir}/data")
-    out = data.join(broadcast_if_small(wanted), ["run", "fp"], "left_semi").select(*columns)
+    data = spark.read.schema(schema).parquet(f"{cache_dir}/data")
+    out = data.join(wanted, ["run", "fp"], "left_semi").select(*columns)
     fps.unpersist()
     return out
