@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from wardline.models.linear import fit_huber_linear
 from wardline.models.store import load_model, save_model
 from wardline.plans import modeling
-from wardline.plans.training_set import build_training_set
+from wardline.plans.training_set import StepMatrix, build_training_set
 from wardline.session import new_work_dir
 from wardline.sources.tables import read_clinical
 
@@ -78,3 +78,13 @@ def test_beats_mean_on_planted_signal(spark):
     model, _, _ = fit_huber_linear(df)
     pred = x @ model.weights + model.bias
     assert np.abs(pred - y).mean() < 0.5 * np.abs(y.mean() - y).mean()
+
+
+def test_scores_are_finite_when_an_item_was_never_measured(spark, tables_dir, fitted):
+    _, fit = fitted
+    saved, t = fit.saved, read_clinical(spark, tables_dir)
+    without = F.coalesce(F.col("itemid") != saved.vocab[3], F.lit(True))
+    m = StepMatrix(t["chartevents"].where(without), t["labevents"].where(without), t["admissions"],
+                   scaler=(saved.vocab, saved.lo, saved.hi, saved.first))
+    rows = modeling.score(saved, m.windows().select(F.flatten("xs").alias("features")))
+    assert rows.count() > 0 and rows.where(F.col("pred_hours").isNull() | F.isnan("pred_hours")).count() == 0

@@ -83,3 +83,52 @@ def test_nth_smallest_with_copies(spark):
         assert nth_smallest(df, "row_id", n, buckets=4) == ordered[n - 1]
     assert nth_smallest(df, "row_id", len(values)) is None
     assert head_rows(df, 2).count() == 4  # the 2nd smallest is 3; all three copies of 3 stay
+
+
+def test_head_rows_over_the_whole_range_of_ids(spark):
+    df = spark.createDataFrame([(-2 ** 63,), (-5,), (0,), (2 ** 62,), (2 ** 63 - 1,)], "row_id BIGINT")
+    assert [r.row_id for r in head_rows(df, 4).orderBy("row_id").collect()] == [-2 ** 63, -5, 0, 2 ** 62]
+
+
+# Made-up files: the kind inside the name, a bad header without data lines, records.
+NAMED = {
+    "x/site2_CHARTEVENTS_2150_01.csv": ["subject_id,hadm_id,charttime,itemid,value", "7,70,2020-03-08 02:30,5,1"],
+    "x/LABEVENTS_9.csv": ["subject_id,hadm_id,charttime,itemid"],
+    "x/ADMISSIONS_1.csv": ["HADM_ID,SUBJECT_ID,ADMITTIME,DISCHTIME,HOSPITAL_EXPIRE_FLAG,dob",
+                           " 70 ,7,2150-01-01 10:00,,1,not a time", "7x,NA,2150-01-01T10:00:05,2150-01-02 00:00,0,"],
+    "x/PATIENTS_1.csv": ["gender,subject_id,dob,dod", " M,7,2100-01-01 00:00:00,never"],
+    "x/PATIENTS_2.csv": ["gender,subject_id,dob", "F,8,2100-13-01 00:00:00"],
+}
+
+
+def test_ingest_names_headers_and_time_zones(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # skips this hour in March
+    try:
+        rows, rejected = exports.ingest_exports(lines_df(spark, NAMED))
+        assert [str(r.charttime) for r in rows.collect()] == ["2020-03-08 02:30:00"]
+        assert [tuple(r) for r in rejected.collect()] == [("x/LABEVENTS_9.csv", "missing_column:value")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_stay_records(spark):
+    rows, rejected = exports.ingest_stay_records(lines_df(spark, NAMED))
+    got = {(r.path, r.line_no): r for r in rows.collect()}
+    first, second = got["x/ADMISSIONS_1.csv", 2], got["x/ADMISSIONS_1.csv", 3]
+    assert (first.subject_id, first.hadm_id, first.dischtime, first.hospital_expire_flag) == (7, 70, None, 1)
+    assert first.dob is None and (second.subject_id, second.hadm_id) == (None, None)
+    patient = got["x/PATIENTS_1.csv", 2]
+    assert (patient.source, patient.gender, str(patient.dob)) == ("patient", " M", "2100-01-01 00:00:00")
+    assert len(got) == 3
+    assert [tuple(r) for r in rejected.collect()] == [("x/PATIENTS_2.csv", "bad_time")]
+
+
+def test_cache_with_other_columns_and_without_rows(spark, tmp_path):
+    cache, lines = str(tmp_path / "cache"), lines_df(spark, FILES)
+    narrow = cached_exports(spark, lines, cache, columns=["path", "line_no", "value"])
+    assert narrow.columns == ["path", "line_no", "value"] and narrow.count() == 4
+    assert sorted(map(tuple, cached_exports(spark, lines, cache).collect())) == sorted(
+        map(tuple, exports.ingest_exports(lines)[0].collect()))
+    bad = lines_df(spark, {"x/LABEVENTS_9.csv": NAMED["x/LABEVENTS_9.csv"]})
+    assert cached_exports(spark, bad, str(tmp_path / "other")).collect() == []

@@ -28,5 +28,5 @@ def parse_time_text(text: Column) -> Column:
     """
     normal = F.regexp_replace(text, "T", " ")
     normal = F.when(F.length(normal) == 16, F.concat(normal, F.lit(":00"))).otherwise(normal)
-    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(text.rlike(TIME_TEXT_PATTERN), parsed.cast("timestamp_ntz"))
+    # Cast without a detour through the session's time zone, where some hours do not exist.
+    return F.when(text.rlike(TIME_TEXT_PATTERN), normal).try_cast("timestamp_ntz")

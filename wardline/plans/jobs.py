@@ -19,10 +19,10 @@ from wardline.operators import metrics as metric_ops
 from wardline.operators import quality as quality_ops
 from wardline.operators.scale import label_stats, restore
 from wardline.operators.sequences import flatten_windows
-from wardline.plans import modeling
+from wardline.plans import by_split, modeling
 from wardline.plans.training_set import (LabelSet, Options, StepMatrix, TrainingSet, build_labels,
                                          build_training_set as build_windows)
-from wardline.session import new_work_dir
+from wardline.session import new_work_dir, stable_dir
 from wardline.sources import exports as export_ops
 from wardline.sources.cache import cached_exports
 from wardline.sources.head import head_rows as cap_rows
@@ -276,6 +276,18 @@ def split_leakage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "stays_total", F.lit(subj_agg.subjects_total).cast("long").alias("subjects_total"))
 
 
+def leak_free_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training windows split by patient, with every statistic taken from train patients."""
+    t = _tables(spark, tables_dir)
+    return by_split.build_leak_free_set(spark, t["chartevents"], t["labevents"], t["admissions"],
+                                        new_work_dir(spark, "leak_free_training_set"), WINDOW_LENGTH)
+
+
+def feature_drift_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: mean and range of scaled features on train and on test windows."""
+    return by_split.feature_drift(_matrix(spark, tables_dir))
+
+
 def baseline_mean_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the mean train label for every test window: the bar to beat."""
     ts = _labels(spark, tables_dir)
@@ -429,6 +441,11 @@ def approx_distinct_stays_per_item(spark: SparkSession, tables_dir: str) -> Data
         read_table(spark, tables_dir, "labevents", cols))
 
 
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of storage: chart rows that came over a day late, and the steps they changed."""
+    return quality_ops.late_arrivals(read_table(spark, tables_dir, "chartevents"))
+
+
 def head_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first million chart rows in export order, before any filter."""
     return cap_rows(read_table(spark, tables_dir, "chartevents"), ROW_CAP)
@@ -463,9 +480,23 @@ def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_and_read(spark, rows, f"{out}/measurements")
 
 
+def ingest_stay_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admission and patient exports as typed records; bad files quarantined.
+
+    Each kind is also written as a table of its own columns.
+    """
+    rows, rejected = export_ops.ingest_stay_records(_lines(spark, tables_dir))
+    out = new_work_dir(spark, "ingest_stay_records")
+    rejected.write.parquet(f"{out}/rejected_files")
+    written = _write_and_read(spark, rows, f"{out}/records")
+    (written.where("source = 'admission'").drop("source", "gender", "dob").write.parquet(f"{out}/admissions"))
+    (written.where("source = 'patient'").select("path", "line_no", "subject_id", "gender", "dob")
+     .write.parquet(f"{out}/patients"))
+    return written
+
+
 def cached_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed exports, served from a copy that is rebuilt only for changed files."""
-    from wardline.session import stable_dir
     return cached_exports(spark, _lines(spark, tables_dir), stable_dir(spark, "cache/exports"))
 
 
@@ -532,8 +563,9 @@ def approx_error_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean learning curve of each run after resumed runs re-logged epochs."""
-    return history_ops.training_history(read_table(spark, tables_dir, "epoch_history"))
+    """The clean learning curve of each run after resumed runs re-logged epochs, written as a table."""
+    curves = history_ops.training_history(read_table(spark, tables_dir, "epoch_history"))
+    return _write_and_read(spark, curves, new_work_dir(spark, "training_history") + "/history")
 
 
 def select_best_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -590,22 +622,33 @@ def score_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     m = StepMatrix(t["chartevents"], t["labevents"], t["admissions"],
                    Options(window=loaded.window, fill_scope=loaded.fill_scope),
-                   scaler=(loaded.vocab, loaded.lo, loaded.hi))
+                   scaler=(loaded.vocab, loaded.lo, loaded.hi, loaded.first))
     windows = m.windows().where(F.col("y_hours").isNotNull())
     rows = windows.select(*WINDOW_KEY, F.flatten("xs").alias("features"))
     return modeling.score(loaded, rows).select(*WINDOW_KEY, "pred_z", "pred_hours")
 
 
+def _progress_dir(spark: SparkSession, ts: TrainingSet) -> str:
+    """The training folder that belongs to exactly these windows."""
+    row = F.xxhash64(*WINDOW_KEY, "xs", "y_hours")
+    digest = ts.windows.agg(F.bit_xor(row).alias("x"), F.sum(F.pmod(row, F.lit(2147483647))).alias("s")).first()
+    return stable_dir(spark, f"sequence_model/{ts.n_windows}-{digest.x & (2 ** 64 - 1):016x}-{digest.s:x}")
+
+
 def fit_sequence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the recurrent network data-parallel with early stopping; score the test windows."""
+    """Train the recurrent network data-parallel with early stopping; score the test windows.
+
+    Training progress is kept per content of the windows: started again after a stop, the
+    job goes on after the last finished epoch.
+    """
     from wardline.plans import sequence_training
     ts = _training_set(spark, tables_dir, "fit_sequence_model")
-    fit = sequence_training.fit_sequence_model(spark, ts, f"{ts.path}/sequence_model")
+    fit = sequence_training.fit_sequence_model(spark, ts, _progress_dir(spark, ts))
     test = modeling.split_windows(ts.windows).where(F.col("split") == "test")
     preds = sequence_training.predict_windows(spark, fit, test, ts.options.window, ts.stats.width)
     out = preds.select(*WINDOW_KEY, "y_hours",
                        restore(F.col("pred_z"), ts.label_mean, ts.label_std).alias("pred_hours"))
-    return _write_and_read(spark, out, f"{ts.path}/sequence_model/test_predictions")
+    return _write_and_read(spark, out, f"{ts.path}/test_predictions")
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:

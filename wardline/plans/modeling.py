@@ -43,6 +43,7 @@ def fit_regressor(ts: TrainingSet, seed: int = SPLIT_SEED) -> FittedRegressor:
     rows = features_of(ts, seed)
     model, objective, n = fit_huber_linear(rows.where(F.col("split") == "train"))
     saved = SavedModel(model=model, vocab=ts.stats.vocab, lo=ts.stats.lo, hi=ts.stats.hi,
+                       first=ts.stats.first_value,
                        window=ts.options.window, fill_scope=ts.options.fill_scope,
                        label_mean=ts.label_mean, label_std=ts.label_std)
     return FittedRegressor(saved, objective, n, rows)

@@ -46,8 +46,8 @@ class Options:
 
     ``window``: steps per window (L).  ``fill_scope``: ``'global'`` carries values
     across stays in key order (one table-wide fill, the default); ``'stay'`` keeps them
-    inside a stay and drops stays that never measured an item.  The remaining
-    settings size the pieces work is split into and never change results.
+    inside a stay and drops stays that never measured an item; ``'stay_or_default'`` keeps
+    those stays and gives them the scaler's stand-in value.  The remaining settings size the pieces work is split into and never change results.
     """
     window: int = 10
     fill_scope: str = "global"
@@ -86,12 +86,17 @@ class StepMatrix:
 
     def __init__(self, chart: DataFrame, lab: DataFrame, admissions: DataFrame,
                  options: Options = Options(),
-                 scaler: tuple[list[int], list[float], list[float]] | None = None):
-        """``scaler``: a saved ``(vocab, lo, hi)`` to lay out and scale features with,
-        instead of fitting them on this data (used when scoring with a saved model)."""
+                 scaler: tuple[list[int], list[float], list[float], list[float]] | None = None,
+                 cells: DataFrame | None = None):
+        """``scaler``: a saved ``(vocab, lo, hi, first)`` to lay out and scale features with,
+        instead of fitting them on this data (used when scoring with a saved model).
+        ``first`` stands in for items that this data never measured.
+        ``cells``: cells to use instead of those of the event tables."""
         self.chart, self.lab, self.admissions = chart, lab, admissions
         self.options = options
         self.scaler = scaler
+        if cells is not None:
+            self.cells = cells
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -136,12 +141,12 @@ class StepMatrix:
         if not rows:
             raise ValueError(NO_STEPS)
         if self.scaler is not None:
-            vocab, lo, hi = self.scaler
+            vocab, lo, hi, saved_first = self.scaler
             seen = {r.itemid: r for r in rows}
             firsts = [seen[v].first if v in seen else None for v in vocab]
             return ItemStats(vocab=list(vocab), lo=list(lo), hi=list(hi),
                              n_cells=[seen[v].n_cells if v in seen else 0 for v in vocab],
-                             first_value=[f.value if f else None for f in firsts],
+                             first_value=[f.value if f else s for f, s in zip(firsts, saved_first)],
                              first_subject=[f.subject_id if f else None for f in firsts],
                              first_hadm=[f.hadm_id if f else None for f in firsts])
         return ItemStats(vocab=[r.itemid for r in rows], lo=[r.lo for r in rows],
@@ -187,7 +192,8 @@ class StepMatrix:
         """Steps with ``ffill`` (forward only), ``filled`` (forward then backward),
         ``step`` (0-based in the stay) and ``n_steps``.
 
-        With ``scope='stay'``, steps still holding a NULL after filling are dropped.
+        With ``scope='stay'``, steps still holding a NULL after filling are dropped; with
+        ``'stay_or_default'`` the scaler's stand-in values take their place.
         """
         scope = scope or self.options.fill_scope
         width = self.stats.width
@@ -207,9 +213,12 @@ class StepMatrix:
                 first = F.array(*[F.lit(v).cast("double") for v in self.stats.first_value])
             out = out.withColumn("filled", fill_ops.elementwise_coalesce("ffill", first, width))
         else:
-            out = (out.withColumn("filled",
-                                  fill_ops.elementwise_coalesce("ffill", "stay_first", width))
-                   .where(F.forall("filled", lambda v: v.isNotNull())))
+            out = out.withColumn("filled", fill_ops.elementwise_coalesce("ffill", "stay_first", width))
+            if scope == "stay":
+                out = out.where(F.forall("filled", lambda v: v.isNotNull()))
+            else:
+                default = F.array(*[F.lit(v).cast("double") for v in self.scaler[3]])
+                out = out.withColumn("filled", fill_ops.elementwise_coalesce("filled", default, width))
         return out.drop("ff_block", "rn", "carry", "stay_first", "step_offset")
 
     def numbered(self) -> DataFrame:

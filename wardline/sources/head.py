@@ -24,7 +24,7 @@ def nth_smallest(df: DataFrame, col: str, n: int, buckets: int = BUCKETS) -> int
     while lo < hi:
         width = -(-(hi - lo + 1) // buckets)
         rows = (df.where(c.between(lo, hi))
-                .groupBy(F.floor((c - F.lit(lo)) / F.lit(width)).alias("b"))
+                .groupBy(F.expr(f"(CAST(`{col}` AS DECIMAL(20, 0)) - {lo}) DIV {width}").alias("b"))
                 .agg(F.count(F.lit(1)).alias("k")).collect())
         for r in sorted(rows, key=lambda r: r.b):
             if below + r.k >= n:
