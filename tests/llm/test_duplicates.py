@@ -88,18 +88,24 @@ def test_lines_go_if_an_earlier_one_is_within_one_edit(spark):
     for text in texts:
         kept = []
         for line in text.split("\n"):
-            if len(line) < 30 or not any(within_one(line, e) for e in earlier):
+            if not any(line == e or min(len(line), len(e)) >= 30 and within_one(line, e) for e in earlier):
                 kept.append(line)
-            if len(line) >= 30:
-                earlier.append(line)
+            earlier.append(line)
         want.append("\n".join(kept))
     rows = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [r.text for r in sorted(rows)] == want
 
 
+def test_short_lines_go_if_they_repeat_exactly(spark):
+    texts = ["Menu\n\nAll rights reserved.\n \t\n}", "Menu\n\nAll rights reserved!\n \t\n}\nMenu", "All rights reserved."]
+    rows = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.text, r.removed_lines) for r in sorted(rows)] == [
+        (texts[0], 0), ("\nAll rights reserved!\n \t", 3), ("", 1)]
+
+
 def test_line_dedup_of_odd_rows(odd_docs, no_docs):
     rows = remove_repeated_lines(odd_docs).collect()
     assert len(rows) == 14
     text = {r.doc_id: r.text for r in rows}
-    assert text[2] == "" and text[4] is None and text[10] == "short line\nshort line" and text[None].startswith("the cat")
+    assert text[2] == "" and text[4] is None and text[10] == "short line" and text[None].startswith("the cat")
     assert remove_repeated_lines(no_docs).count() == 0

@@ -45,9 +45,10 @@ def neighbourhood(line: str) -> tuple[np.ndarray, np.ndarray]:
     return scramble(np.append(sums[-1], without)), np.arange(-1, len(codes))
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``pos`` and ``line`` of every line that is not blank."""
     return (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .where(F.length(F.trim("line")) >= min_chars))
+            .where(F.rlike("line", F.lit(r"(?U)\S"))))
 
 
 def _half_keys(length: str = "length(line)") -> str:
@@ -61,22 +62,24 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """``doc_id``, ``pos`` and ``near`` of every line that repeats an earlier one.
 
     Lines are ordered by ``doc_id``, then position.  ``near`` tells a line with one
-    edit from an exact copy.
+    edit from an exact copy; only lines of ``min_chars`` characters or more are
+    compared for it.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "lines")
-    occurrences = written(_lines(docs, min_chars).select("doc_id", "pos", F.xxhash64("line").alias("hash")),
+    occurrences = written(_lines(docs).select("doc_id", "pos", F.xxhash64("line").alias("hash")),
                            f"{folder}/occurrences")
     first = F.struct("doc_id", "pos")
     distinct = written(occurrences.groupBy("hash").agg(F.min(first).alias("first"), F.count("*").alias("n")),
                         f"{folder}/distinct")
 
-    keys = (_lines(docs, min_chars).select("doc_id", "pos", F.explode(F.expr(_half_keys())).alias("key"))
+    long_lines = _lines(docs).where(F.length(F.trim("line")) >= min_chars)
+    keys = (long_lines.select("doc_id", "pos", F.explode(F.expr(_half_keys())).alias("key"))
             .join(distinct.select("first.*"), ["doc_id", "pos"], "left_semi"))
     keys = written(keys, f"{folder}/halves")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     wanted = keys.join(shared, "key", "left_semi").select("doc_id", "pos").distinct()
-    candidates = written(_lines(docs, min_chars).join(wanted, ["doc_id", "pos"]).select("doc_id", "pos", "line"),
+    candidates = written(long_lines.join(wanted, ["doc_id", "pos"]).select("doc_id", "pos", "line"),
                           f"{folder}/candidates")
     near = _near_copies(candidates)
 
@@ -118,10 +121,11 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """``docs`` with every line removed from ``text`` that repeats an earlier line.
 
     Lines are parted by line breaks.  The earliest copy stays: that of the smallest
-    ``doc_id``, then the first in the text.  A line goes if any earlier line equals it
-    or is one character insertion, deletion or substitution away.  Lines under
-    ``min_chars`` characters recur by chance and always stay.  No row is removed: a
-    text may become empty.  Columns stay as they are, and ``removed_lines`` is added.
+    ``doc_id``, then the first in the text.  A line of any length goes if an earlier
+    line equals it.  Among lines of at least ``min_chars`` characters, one also goes if
+    an earlier one is a character insertion, deletion or substitution away; in shorter
+    lines one character often makes another word or number.  Blank lines part
+    paragraphs and always stay.  No row is removed: a text may become empty.  Columns stay as they are, and ``removed_lines`` is added.
     Null texts, and rows with a null id, stay unchanged.  Of rows that repeat a
     ``doc_id``, each loses the same positions.
     """
