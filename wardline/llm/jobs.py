@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables.
 
 Every function takes ``(spark, tables_dir)``, a folder with ``documents.parquet``,
-``pages.parquet`` and ``benchmark.parquet``, and returns a DataFrame.  Tokenizer files
+``pages.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``, and returns a DataFrame.  Tokenizer files
 are found in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import bpe, credentials, language, licenses, quality, simhash, warc
+from wardline.llm import bpe, credentials, language, licenses, quality, sharding, simhash, warc, whitening
 from wardline.llm.contamination import find_items
 from wardline.llm.language_model import score_texts
 from wardline.llm.line_dedup import remove_repeated_lines
@@ -91,3 +91,23 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets and linked credential parts in every document."""
     return credentials.find_credentials(read_table(spark, tables_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 24 shards that follow length, source and language."""
+    body = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(body) + 8).cast("long").alias("size"),
+        F.crc32(F.encode(body, "UTF-8")).alias("text_crc32"), "n_chars", "source", "lang")
+    return sharding.assign_shards(rows, ["n_chars", "source", "lang"], shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 32 strongest whitened components, one row per component."""
+    white = whitening.whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return white.select(
+        "vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("k", "whitened"),
+    ).select("vec_id", (F.col("k") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+             "whitened", F.get("explained", F.col("k")).alias("explained"), "identity_error")
