@@ -25,6 +25,7 @@ from wardline.plans.training_set import (LabelSet, Options, StepMatrix, Training
 from wardline.session import new_work_dir, stable_dir
 from wardline.sources import exports as export_ops
 from wardline.sources.cache import cached_exports
+from wardline.sources.csv_folder import import_folder
 from wardline.sources.head import head_rows as cap_rows
 from wardline.sources.tables import read_clinical, read_table
 
@@ -81,6 +82,13 @@ def training_set_row_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ts.windows.select(*WINDOW_KEY, "xs", "y_hours", "y_z")
 
 
+def csv_folder_training_set(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """The training windows of a folder of exported CSV files, which are first written as typed tables."""
+    tables_dir = new_work_dir(spark, "csv_folder_training_set")
+    import_folder(spark, csv_folder, tables_dir)
+    return build_training_set(spark, tables_dir)
+
+
 def steps_with_hours_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each step's measurements (one slot per item, no fill) and hours left until discharge."""
     from wardline.functions.time import hours_between
