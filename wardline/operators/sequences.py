@@ -36,6 +36,17 @@ def sliding_windows(steps: DataFrame, length: int, block_steps: int = 4096,
                     F.col(label_col).alias("y_hours")))
 
 
+def latest_windows(steps: DataFrame, length: int) -> DataFrame:
+    """The last ``length`` steps of every stay that has so many: keys, ``as_of`` and ``xs``.
+
+    ``steps`` is as for :func:`sliding_windows`, with ``n_steps``.  Only those steps are gathered.
+    """
+    last = steps.where((F.col("n_steps") >= length) & (F.col("step") >= F.col("n_steps") - length))
+    in_order = F.sort_array(F.collect_list(F.struct("step", "x")))
+    return (last.groupBy("subject_id", "hadm_id")
+            .agg(F.max("charttime").alias("as_of"), F.transform(in_order, lambda s: s["x"]).alias("xs")))
+
+
 def flatten_windows(windows: DataFrame, width: int, length: int) -> DataFrame:
     """One flat feature vector per window: entry ``s * width + k`` is item ``k`` at step ``s``."""
     return windows.select("subject_id", "hadm_id", "pos",

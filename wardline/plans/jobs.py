@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline import STEP, WINDOW_KEY
-from wardline.models.store import load_model
+from wardline.models.store import SavedModel, load_model
 from wardline.operators import cohort as cohort_ops
 from wardline.operators import history as history_ops
 from wardline.operators import metrics as metric_ops
 from wardline.operators import quality as quality_ops
 from wardline.operators.scale import label_stats, restore
 from wardline.operators.sequences import flatten_windows
-from wardline.plans import by_split, modeling
+from wardline.plans import by_split, item_effects, modeling, sequence_training
+from wardline.plans.forecasting import forecast
 from wardline.plans.training_set import (LabelSet, Options, StepMatrix, TrainingSet, build_labels,
                                          build_training_set as build_windows)
 from wardline.session import new_work_dir, stable_dir
@@ -603,7 +604,7 @@ def huber_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fit_and_save(spark: SparkSession, tables_dir: str, job: str):
     ts = _training_set(spark, tables_dir, job)
     fitted = modeling.fit_regressor(ts)
-    loaded = modeling.save_fitted(spark, fitted, f"{ts.path}/model")
+    loaded = modeling.save_and_load(spark, fitted.saved, f"{ts.path}/model")
     return ts, fitted, loaded
 
 
@@ -643,20 +644,55 @@ def _progress_dir(spark: SparkSession, ts: TrainingSet) -> str:
     return stable_dir(spark, f"sequence_model/{ts.n_windows}-{digest.x & (2 ** 64 - 1):016x}-{digest.s:x}")
 
 
-def fit_sequence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the recurrent network data-parallel with early stopping; score the test windows.
+def _trained_network(spark: SparkSession, ts: TrainingSet) -> SavedModel:
+    """The recurrent network of these windows, saved and loaded.
 
-    Training progress is kept per content of the windows: started again after a stop, the
-    job goes on after the last finished epoch.
+    Training progress is kept per content of the windows: started again after a stop, or by
+    another job, training goes on after the last finished epoch.
     """
-    from wardline.plans import sequence_training
-    ts = _training_set(spark, tables_dir, "fit_sequence_model")
     fit = sequence_training.fit_sequence_model(spark, ts, _progress_dir(spark, ts))
+    return modeling.save_and_load(spark, modeling.with_settings(ts, fit.model), f"{ts.path}/network")
+
+
+def fit_sequence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the recurrent network data-parallel with early stopping; score the test windows."""
+    ts = _training_set(spark, tables_dir, "fit_sequence_model")
     test = modeling.split_windows(ts.windows).where(F.col("split") == "test")
-    preds = sequence_training.predict_windows(spark, fit, test, ts.options.window, ts.stats.width)
-    out = preds.select(*WINDOW_KEY, "y_hours",
-                       restore(F.col("pred_z"), ts.label_mean, ts.label_std).alias("pred_hours"))
-    return _write_and_read(spark, out, f"{ts.path}/test_predictions")
+    out = sequence_training.score_windows(spark, _trained_network(spark, ts), test)
+    return _write_and_read(spark, out.select(*WINDOW_KEY, "y_hours", "pred_hours"), f"{ts.path}/test_predictions")
+
+
+def forecast_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours left until discharge from each stay's latest ten steps, by the saved network."""
+    ts = _training_set(spark, tables_dir, "forecast_stays")
+    t = _tables(spark, tables_dir)
+    return forecast(spark, _trained_network(spark, ts), t["chartevents"], t["labevents"], t["admissions"])
+
+
+def compare_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test errors of every learner and of the mean, from one written table of predictions."""
+    ts = _training_set(spark, tables_dir, "compare_learners")
+    fitted = modeling.fit_regressor(ts)
+    mean = fitted.rows.where(F.col("split") == "train").agg(F.avg("y_hours")).first()[0]
+    runs = {
+        "mean": fitted.rows.withColumn("pred_hours", F.lit(mean)),
+        "regressor": modeling.score(fitted.saved, fitted.rows),
+        "recurrent": sequence_training.score_windows(spark, _trained_network(spark, ts),
+                                                     modeling.split_windows(ts.windows)),
+    }
+    for run_id, rows in runs.items():
+        modeling.append_run(rows, run_id, f"{ts.path}/predictions")
+    return metric_ops.evaluation_report(spark.read.parquet(f"{ts.path}/predictions"))
+
+
+def fill_scope_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What filling gaps across stays costs: one linear model per fill scope and its test error."""
+    return item_effects.compare_fill_scopes(_training_set(spark, tables_dir, "fill_scope_comparison"))
+
+
+def item_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the test error changes when one item's information is taken away."""
+    return item_effects.item_importance(spark, _training_set(spark, tables_dir, "item_importance"))
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline import WINDOW_KEY
 from wardline.functions.loss import huber
 from wardline.functions.split import hash_split
 from wardline.models.linear import LinearModel, fit_huber_linear
+from wardline.models.sequence_net import Network
 from wardline.models.store import SavedModel, load_model, save_model
 from wardline.operators.scale import restore
 from wardline.plans.training_set import TrainingSet
@@ -42,11 +44,15 @@ def fit_regressor(ts: TrainingSet, seed: int = SPLIT_SEED) -> FittedRegressor:
     """Fit the Huber linear model on train windows of ``ts``."""
     rows = features_of(ts, seed)
     model, objective, n = fit_huber_linear(rows.where(F.col("split") == "train"))
-    saved = SavedModel(model=model, vocab=ts.stats.vocab, lo=ts.stats.lo, hi=ts.stats.hi,
-                       first=ts.stats.first_value,
-                       window=ts.options.window, fill_scope=ts.options.fill_scope,
-                       label_mean=ts.label_mean, label_std=ts.label_std)
-    return FittedRegressor(saved, objective, n, rows)
+    return FittedRegressor(with_settings(ts, model), objective, n, rows)
+
+
+def with_settings(ts: TrainingSet, model: LinearModel | Network) -> SavedModel:
+    """``model`` with all that scoring other data needs from the training set ``ts``."""
+    return SavedModel(model=model, vocab=ts.stats.vocab, lo=ts.stats.lo, hi=ts.stats.hi,
+                      first=ts.stats.first_value,
+                      window=ts.options.window, fill_scope=ts.options.fill_scope,
+                      label_mean=ts.label_mean, label_std=ts.label_std)
 
 
 def predict_hours(saved: SavedModel, features: F.Column) -> F.Column:
@@ -82,7 +88,14 @@ def huber_objective(model: LinearModel, rows: DataFrame, delta: float = 1.0) ->
     return rows.agg(F.avg(huber(e, delta)).alias("huber"))
 
 
-def save_fitted(spark: SparkSession, fitted: FittedRegressor, path: str) -> SavedModel:
+def save_and_load(spark: SparkSession, saved: SavedModel, path: str) -> SavedModel:
     """Save, then load back: scoring always uses what is on disk."""
-    save_model(spark, fitted.saved, path)
-    return load_model(spark, path, current=fitted.saved)
+    save_model(spark, saved, path)
+    return load_model(spark, path, current=saved)
+
+
+def append_run(rows: DataFrame, run_id: str, path: str) -> None:
+    """Add a run's scored windows (``split``, ``y_hours`` and ``pred_hours``) to a table of predictions."""
+    (rows.select(F.lit(run_id).alias("run_id"), *WINDOW_KEY, "split", F.col("y_hours").alias("actual_hours"),
+                 F.col("pred_hours").alias("predicted_hours"))
+     .write.mode("append").parquet(path))
