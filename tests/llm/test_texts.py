@@ -46,6 +46,16 @@ def test_documents_survive_encoding_and_decoding(spark, odd_docs, no_docs, ranks
     assert bpe.encode_documents(spark, no_docs, ranks_file).count() == 0
 
 
+def test_long_white_space_is_encoded_whole(ranks_file):
+    with open(ranks_file, "rb") as file:
+        ranks = bpe.parse_ranks(file.read())
+    codec = bpe.TreeCodec(ranks)
+    for text in ["a b" + " \n\u3000" * 900 + "c", "\t" * 3000, "x" + " " * 2000 + "\x1c.", "\r\n" * 1500 + " end"]:
+        assert codec.encode(text).tolist() == codec.encoding.encode_ordinary(text)
+    for text in [" " * 5_000_000, "a" + "\n" * 5_000_000 + "b"]:
+        assert codec.decode(codec.encode(text)) == text.encode()
+
+
 def test_quality_measures_match_a_plain_count(odd_docs, no_docs):
     def plain(text):
         found = WORD.findall(text or "")

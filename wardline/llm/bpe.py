@@ -7,6 +7,9 @@ outside the window then cannot change.  A boundary is certain between a characte
 that is no white space and a following space or line break, because no match of the
 split pattern spans that pair and none looks back.  Decoding concatenates up the tree.
 
+Long runs of white space, where the split pattern would look back over the whole run, are cut
+out first and encoded as the one piece that they are.
+
 Long texts thus cost no more per byte than short ones, and each document is
 independent, so a lost executor repeats only its own documents.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +32,9 @@ from wardline.llm.text import slices
 #: Split pattern of the byte-level rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: What ``\s`` of the split pattern matches, a thousand times or more.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 class TreeCodec:
     """Encodes and decodes one text by halving and joining."""
@@ -35,13 +42,21 @@ class TreeCodec:
     def __init__(self, ranks: dict[bytes, int], leaf_chars: int = 1 << 14):
         self.encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.space = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self.leaf_chars = leaf_chars
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.token_bytes[rank] = len(token)
 
     def encode(self, text: str) -> np.ndarray:
-        return self._encode(text, 0, len(text))
+        parts, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last character of a run belongs to what follows it.
+            end = run.end() - (run.end() < len(text))
+            parts += [self._encode(text, done, run.start()),
+                      np.array(self.space.encode_ordinary(text[run.start():end]), np.int64)]
+            done = end
+        return np.concatenate([*parts, self._encode(text, done, len(text))])
 
     def _encode(self, text: str, start: int, end: int) -> np.ndarray:
         if end - start <= self.leaf_chars:
