@@ -106,9 +106,10 @@ def _near_copies(lines: DataFrame) -> DataFrame:
     own = F.struct("doc_id", "pos")
     by_key, by_place = Window.partitionBy("key"), Window.partitionBy("key", "place")
     partners = (variants.withColumn("own", own)
-                .withColumn("same_place", F.min("own").over(by_place))
                 .withColumn("whole", F.min(F.when(F.col("place") < 0, F.col("own"))).over(by_key))
-                .withColumn("shortened", F.min(F.when(F.col("place") >= 0, F.col("own"))).over(by_key)))
+                .withColumn("shortened", F.min(F.when(F.col("place") >= 0, F.col("own"))).over(by_key))
+                # Last, as rows that are dealt out by key alone suit this window too.
+                .withColumn("same_place", F.min("own").over(by_place)))
     pairs = (partners.select("doc_id", "pos", "own", F.explode(F.array(
         "same_place", F.when(F.col("place") < 0, F.col("shortened")).otherwise(F.col("whole")))).alias("earlier"))
         .where(F.col("earlier") < F.col("own")).select("doc_id", "pos", "earlier").distinct())
