@@ -26,7 +26,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline import STEP
+from wardline import STAY, STEP
 from wardline.functions.time import day_block, hours_between
 from wardline.operators import cells as cell_ops
 from wardline.operators import cohort as cohort_ops
@@ -157,24 +157,27 @@ class StepMatrix:
 
     def dense(self) -> DataFrame:
         """One row per step with ``vals`` in vocabulary order (NULL = no cell)."""
+        return self.sparse_steps.select(*STEP, "tb", "end_time", self._in_order("m").alias("vals"))
+
+    def _in_order(self, by_item: str) -> F.Column:
         items = F.array(*[F.lit(v) for v in self.stats.vocab])
-        return self.sparse_steps.select(
-            *STEP, "tb", "end_time",
-            F.transform(items, lambda it: F.try_element_at(F.col("m"), it)).alias("vals"))
-
-    def _blocks(self, col: str, scope: str) -> DataFrame:
-        width = self.stats.width
-        ff = fill_ops.fill_in_blocks(self.dense_with(col), col, width)
-        blocks = fill_ops.stay_offsets(
-            fill_ops.block_summary(ff, col, width, with_first=(scope != "global")))
+        return F.transform(items, lambda it: F.try_element_at(F.col(by_item), it))
+
+    def _blocks(self, ff: DataFrame, scope: str) -> DataFrame:
+        """Per block: its place in the stay and the values carried into it."""
+        blocks = fill_ops.stay_offsets(fill_ops.block_summary(ff))
         if scope == "global":
-            blocks = fill_ops.global_carry(blocks, width, self.options.superblock_subjects)
-            keep = ["carry"]
+            blocks = fill_ops.global_carry(blocks, self.options.superblock_subjects)
         else:
-            blocks = fill_ops.stay_carry(blocks, width)
-            keep = ["carry", "stay_first"]
-        blocks = blocks.select(*BLOCK, "step_offset", "n_steps", *keep)
-        return materialize(blocks, "blocks")
+            blocks = fill_ops.stay_carry(blocks)
+        return materialize(blocks.select(*BLOCK, "step_offset", "n_steps", "carry"), "blocks")
+
+    def _stay_first(self) -> DataFrame:
+        """Per stay, the first value of each item it measured, in vocabulary order."""
+        cells = self.sparse_steps.select(*STEP, F.explode("m").alias("itemid", "value"))
+        firsts = cells.groupBy(*STAY, "itemid").agg(F.min(F.struct(*fill_ops.WITHIN, "value"))["value"].alias("value"))
+        by_item = F.map_from_entries(F.collect_list(F.struct("itemid", "value")))
+        return firsts.groupBy(*STAY).agg(by_item.alias("m")).select(*STAY, self._in_order("m").alias("stay_first"))
 
     def dense_with(self, col: str) -> DataFrame:
         """Dense steps whose array column ``col`` is ``vals`` or a derived array."""
@@ -196,10 +199,9 @@ class StepMatrix:
         ``'stay_or_default'`` the scaler's stand-in values take their place.
         """
         scope = scope or self.options.fill_scope
-        width = self.stats.width
-        ff = fill_ops.fill_in_blocks(self.dense_with(col), col, width)
-        out = (ff.join(self._blocks(col, scope), BLOCK, "inner")
-               .withColumn("ffill", fill_ops.elementwise_coalesce("ff_block", "carry", width))
+        ff = materialize(fill_ops.fill_in_blocks(self.dense_with(col), col), "filled_blocks")
+        out = (ff.join(self._blocks(ff, scope), BLOCK, "inner")
+               .withColumn("ffill", fill_ops.elementwise_coalesce("ff_block", "carry"))
                .withColumn("step", (F.col("step_offset") + F.col("rn")).cast("int"))
                .withColumn("n_steps", F.col("n_steps").cast("int")))
         if scope == "global":
@@ -211,14 +213,15 @@ class StepMatrix:
                                                      self.stats.first_hadm)])
             else:
                 first = F.array(*[F.lit(v).cast("double") for v in self.stats.first_value])
-            out = out.withColumn("filled", fill_ops.elementwise_coalesce("ffill", first, width))
+            out = out.withColumn("filled", fill_ops.elementwise_coalesce("ffill", first))
         else:
-            out = out.withColumn("filled", fill_ops.elementwise_coalesce("ffill", "stay_first", width))
+            out = (out.join(self._stay_first(), STAY)
+                   .withColumn("filled", fill_ops.elementwise_coalesce("ffill", "stay_first")))
             if scope == "stay":
                 out = out.where(F.forall("filled", lambda v: v.isNotNull()))
             else:
                 default = F.array(*[F.lit(v).cast("double") for v in self.scaler[3]])
-                out = out.withColumn("filled", fill_ops.elementwise_coalesce("filled", default, width))
+                out = out.withColumn("filled", fill_ops.elementwise_coalesce("filled", default))
         return out.drop("ff_block", "rn", "carry", "stay_first", "step_offset")
 
     def numbered(self) -> DataFrame:
