@@ -52,24 +52,3 @@ def first_per_cell(rows: DataFrame, cell_keys: list[str]) -> DataFrame:
                     F.when(has_chart, F.col("v0")).otherwise(F.col("v1")).alias("value"),
                     F.when(has_chart, F.lit(0)).otherwise(F.lit(1)).alias("src"),
                     F.coalesce("r0", "r1").alias("row_id")))
-
-
-def vocabulary_index(vocab: list[int]) -> F.Column:
-    """A map literal from item id to its 0-based position in the sorted vocabulary."""
-    return F.create_map(*[x for i, item in enumerate(vocab) for x in (F.lit(item), F.lit(i))])
-
-
-def pivot_cells(cells: DataFrame, step_keys: list[str], vocab: list[int]) -> DataFrame:
-    """Long cells to one row per step with ``vals``: one slot per vocabulary item.
-
-    The vocabulary is passed in (it also fixes the model's input layout), so no
-    pivot-value discovery job runs.  A missing cell gives NULL in its slot.
-    """
-    index = vocabulary_index(vocab)
-    entries = F.collect_list(F.struct(F.element_at(index, F.col("itemid")).alias("k"),
-                                      F.col("value").alias("v")))
-    width = len(vocab)
-    return (cells.groupBy(*step_keys).agg(F.map_from_entries(entries).alias("m"))
-            .select(*step_keys,
-                    F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                                lambda i: F.try_element_at(F.col("m"), i)).alias("vals")))

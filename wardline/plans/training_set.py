@@ -3,8 +3,8 @@
 Stages, each a lazy DataFrame, materialized only where several actions reuse it:
 
 1. **cohort**: admission rows whose stay occurs in the chart log, with the stay's
-   end time (the ``dischtime`` of its first admission row).  Small; broadcast
-   after its size is measured.
+   end time (the ``dischtime`` of its first admission row).  Written
+   once.
 2. **cells**: chart and lab rows of cohort stays, cleaned, one value per
    (step, item): chart beats lab, then the lower ``row_id``.
 3. **sparse steps**: one row per step with a map item -> value, hash-partitioned

@@ -56,7 +56,3 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 def stable_dir(spark: SparkSession, name: str) -> str:
     """A folder that persists across runs, e.g. for content-keyed caches."""
     return f"{checkpoint_root(spark)}/wardline/{name}"
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
