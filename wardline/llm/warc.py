@@ -76,6 +76,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20,
     else:
         rows = rows.withColumn("shard", F.lit(0.0))
     rows = rows.drop("place")
+    n_shards = len(cuts) + 2    # pages without an id come last
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, shard, page, marked = None, None, None, {}
@@ -94,7 +95,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20,
         if writer:
             yield from writer.close()
 
-    written = (rows.repartitionByRange(len(cuts) + 1, "shard")
+    written = (rows.repartitionById(n_shards, F.col("shard").cast("int"))
                .sortWithinPartitions("shard", "page_id", "kind", "digest", "url").mapInArrow(write, MANIFEST))
     written.write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
@@ -218,7 +219,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string())]))
 
     files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file")
-    return files.repartition(max(1, files.count())).mapInArrow(read, RECORDS)
+    # Ids of a single partition count up from 0, so each file gets a task of its own.
+    numbered = files.coalesce(1).withColumn("task", F.monotonically_increasing_id().cast("int"))
+    return numbered.repartitionById(max(1, files.count()), "task").mapInArrow(read, RECORDS)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
