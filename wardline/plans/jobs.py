@@ -21,6 +21,7 @@ from wardline.operators.scale import label_stats, restore
 from wardline.operators.sequences import flatten_windows
 from wardline.plans import by_split, item_effects, modeling, sequence_training
 from wardline.plans.forecasting import forecast
+from wardline.plans.tree_training import fit_trees, score_trees
 from wardline.plans.training_set import (LabelSet, Options, StepMatrix, TrainingSet, build_labels,
                                          build_training_set as build_windows)
 from wardline.session import new_work_dir, stable_dir
@@ -637,6 +638,20 @@ def score_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.score(loaded, rows).select(*WINDOW_KEY, "pred_z", "pred_hours")
 
 
+def fit_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit boosted trees until other patients' error stops falling; score the test windows in hours.
+
+    Train and test predictions are written as a run named ``boosted_trees``.
+    """
+    ts = _training_set(spark, tables_dir, "fit_boosted_trees")
+    rows = modeling.features_of(ts)
+    trees = fit_trees(rows.where("split = 'train'"), modeling.SPLIT_SEED)
+    loaded = modeling.save_and_load(spark, modeling.with_settings(ts, trees), f"{ts.path}/model")
+    modeling.append_run(score_trees(loaded, rows), "boosted_trees", f"{ts.path}/predictions")
+    return (spark.read.parquet(f"{ts.path}/predictions").where("split = 'test'")
+            .select(*WINDOW_KEY, F.col("actual_hours").alias("y_hours"), F.col("predicted_hours").alias("pred_hours")))
+
+
 def _progress_dir(spark: SparkSession, ts: TrainingSet) -> str:
     """The training folder that belongs to exactly these windows."""
     row = F.xxhash64(*WINDOW_KEY, "xs", "y_hours")
