@@ -38,7 +38,7 @@ def test_test_patients_do_not_reach_the_train_side(spark, tables_dir, windows):
     t = read_clinical(spark, tables_dir)
 
     def build(chart):
-        rows = build_leak_free_set(spark, chart, t["labevents"], t["admissions"], new_work_dir(spark, "test-leak"))
+        rows = build_leak_free_set(spark, chart, t["labevents"], t["admissions"], new_work_dir(spark, "test-leak")).windows
         return {(r.subject_id, r.hadm_id, r.pos): r for r in rows.collect()}
 
     is_test = hash_split(SPLIT_SEED, "subject_id") == "test"

@@ -19,7 +19,7 @@ from wardline.operators import metrics as metric_ops
 from wardline.operators import quality as quality_ops
 from wardline.operators.scale import label_stats, restore
 from wardline.operators.sequences import flatten_windows
-from wardline.plans import by_split, item_effects, modeling, sequence_training
+from wardline.plans import by_split, item_effects, modeling, patient_models, sequence_training
 from wardline.plans.forecasting import forecast
 from wardline.plans.tree_training import fit_trees, score_trees
 from wardline.plans.training_set import (LabelSet, Options, StepMatrix, TrainingSet, build_labels,
@@ -286,11 +286,15 @@ def split_leakage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "stays_total", F.lit(subj_agg.subjects_total).cast("long").alias("subjects_total"))
 
 
-def leak_free_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training windows split by patient, with every statistic taken from train patients."""
+def _leak_free_set(spark: SparkSession, tables_dir: str, job: str) -> by_split.LeakFreeSet:
     t = _tables(spark, tables_dir)
     return by_split.build_leak_free_set(spark, t["chartevents"], t["labevents"], t["admissions"],
-                                        new_work_dir(spark, "leak_free_training_set"), WINDOW_LENGTH)
+                                        new_work_dir(spark, job), WINDOW_LENGTH)
+
+
+def leak_free_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training windows split by patient, with every statistic taken from train patients."""
+    return _leak_free_set(spark, tables_dir, "leak_free_training_set").windows
 
 
 def feature_drift_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -710,6 +714,18 @@ def item_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_effects.item_importance(spark, _training_set(spark, tables_dir, "item_importance"))
 
 
+def tune_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose the linear forecaster's penalty by cross-validation over patients, and save that model."""
+    return patient_models.tune_penalty(spark, _leak_free_set(spark, tables_dir, "tune_penalty"))
+
+
+def models_by_stay_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test error of one model per phase of a stay next to that of one shared model."""
+    data = _leak_free_set(spark, tables_dir, "models_by_stay_phase")
+    admissions = read_table(spark, tables_dir, "admissions", ["row_id", "hadm_id", "admittime"])
+    return patient_models.compare_phase_models(spark, data, admissions)
+
+
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, split, fit, save, reload, score the test windows and report error in hours."""
     ts, fitted, loaded = _fit_and_save(spark, tables_dir, "train_and_evaluate")
