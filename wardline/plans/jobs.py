@@ -15,6 +15,7 @@ from wardline import STEP, WINDOW_KEY
 from wardline.models.store import SavedModel, load_model
 from wardline.operators import cohort as cohort_ops
 from wardline.operators import history as history_ops
+from wardline.operators import intervals as interval_ops
 from wardline.operators import metrics as metric_ops
 from wardline.operators import quality as quality_ops
 from wardline.operators.scale import label_stats, restore
@@ -571,6 +572,20 @@ def error_by_stay_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metric_ops.error_by_stay_length(_predictions(spark, tables_dir), lengths)
 
 
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A range for each forecast that holds the true hours nine times in ten.
+
+    The half-widths, for use on new forecasts, and the share covered are written beside it.
+    """
+    out = new_work_dir(spark, "forecast_intervals")
+    predictions = _predictions(spark, tables_dir)
+    calibration, forecasts = interval_ops.split_for_intervals(predictions)
+    widths = _write_and_read(spark, interval_ops.half_widths(calibration, predictions), f"{out}/half_widths")
+    ranges = _write_and_read(spark, interval_ops.with_intervals(forecasts, widths), f"{out}/intervals")
+    interval_ops.coverage(ranges).write.parquet(f"{out}/coverage")
+    return ranges
+
+
 def approx_error_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of absolute test error per run."""
     return metric_ops.approx_error_quantiles(_predictions(spark, tables_dir))
