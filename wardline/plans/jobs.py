@@ -8,6 +8,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,20 +22,22 @@ from wardline.operators import metrics as metric_ops
 from wardline.operators import quality as quality_ops
 from wardline.operators.scale import label_stats, restore
 from wardline.operators.sequences import flatten_windows
-from wardline.plans import by_split, item_effects, modeling, patient_models, sequence_training
+from wardline.plans import by_split, item_effects, modeling, patient_models, sequence_training, window_updates
+from wardline.plans.enriched import build_enriched_set
 from wardline.plans.forecasting import forecast
 from wardline.plans.tree_training import fit_trees, score_trees
-from wardline.plans.training_set import (LabelSet, Options, StepMatrix, TrainingSet, build_labels,
+from wardline.plans.training_set import (NO_STEPS, LabelSet, Options, StepMatrix, TrainingSet, build_labels,
                                          build_training_set as build_windows)
 from wardline.session import new_work_dir, stable_dir
 from wardline.sources import exports as export_ops
 from wardline.sources.cache import cached_exports
 from wardline.sources.csv_folder import import_folder
 from wardline.sources.head import head_rows as cap_rows
-from wardline.sources.tables import read_clinical, read_table
+from wardline.sources.tables import EVENT_COLUMNS, read_clinical, read_table
 
 WINDOW_LENGTH = 10
 ROW_CAP = 1_000_000
+UPDATE_SPAN = timedelta(days=60)
 
 
 # ---------------------------------------------------------------- helpers
@@ -92,6 +96,26 @@ def csv_folder_training_set(spark: SparkSession, csv_folder: str) -> DataFrame:
     return build_training_set(spark, tables_dir)
 
 
+def update_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows saved as of two months before the latest stored row, then brought up to date."""
+    chart, lab = (read_table(spark, tables_dir, name, [*EVENT_COLUMNS, "storetime"]) for name in ["chartevents", "labevents"])
+    admissions = _tables(spark, tables_dir)["admissions"]
+    table_dir = new_work_dir(spark, "update_training_set")
+    latest = window_updates.latest_stored(chart, lab)
+    if latest is None:
+        raise ValueError(NO_STEPS)
+    window_updates.create_windows(spark, chart, lab, admissions, table_dir, latest - UPDATE_SPAN, WINDOW_LENGTH)
+    window_updates.update_windows(spark, chart, lab, admissions, table_dir)
+    return window_updates.read_windows(spark, table_dir)
+
+
+def enriched_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training windows with patient and admission records and how each item was measured."""
+    t = _tables(spark, tables_dir)
+    return build_enriched_set(spark, t["chartevents"], t["labevents"], read_table(spark, tables_dir, "admissions"),
+                              read_table(spark, tables_dir, "patients"), new_work_dir(spark, "enriched_training_set"))
+
+
 def steps_with_hours_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each step's measurements (one slot per item, no fill) and hours left until discharge."""
     from wardline.functions.time import hours_between

@@ -185,10 +185,11 @@ class StepMatrix:
         if col == "vals":
             return dense
         if col == "sources":
-            # each present value tagged with the stay it came from, for leakage audits
+            # each present value tagged with the stay and the time it came from
             return dense.withColumn("sources", F.transform(
                 "vals", lambda v: F.when(v.isNotNull(), F.struct(
-                    v.alias("v"), F.col("subject_id").alias("s"), F.col("hadm_id").alias("h")))))
+                    v.alias("v"), F.col("subject_id").alias("s"), F.col("hadm_id").alias("h"),
+                    F.col("charttime").alias("t")))))
         raise ValueError(col)
 
     def filled(self, scope: str | None = None, col: str = "vals") -> DataFrame:
@@ -206,8 +207,8 @@ class StepMatrix:
                .withColumn("n_steps", F.col("n_steps").cast("int")))
         if scope == "global":
             if col == "sources":
-                first = F.array(*[F.struct(F.lit(v).alias("v"), F.lit(s).alias("s"),
-                                           F.lit(h).alias("h"))
+                first = F.array(*[F.struct(F.lit(v).alias("v"), F.lit(s).alias("s"), F.lit(h).alias("h"),
+                                           F.lit(None).cast("timestamp_ntz").alias("t"))
                                   for v, s, h in zip(self.stats.first_value,
                                                      self.stats.first_subject,
                                                      self.stats.first_hadm)])
@@ -312,6 +313,24 @@ def write_metadata(spark: SparkSession, path: str, stats: ItemStats, options: Op
      .coalesce(1).write.parquet(f"{path}/settings"))
 
 
+def fit_items(cells: DataFrame, path: str) -> tuple[list[int], list[float], list[float], list[float]]:
+    """Write each item's min, max and mean over ``cells`` to ``path``; returns them as a scaler.
+
+    Raises ``ValueError`` when there is no cell.
+    """
+    (cells.groupBy("itemid").agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.avg("value").alias("mean"))
+     .write.parquet(path))
+    return read_items(cells.sparkSession, path)
+
+
+def read_items(spark: SparkSession, path: str) -> tuple[list[int], list[float], list[float], list[float]]:
+    """The scaler that :func:`fit_items` wrote, items ascending."""
+    items = spark.read.parquet(path).orderBy("itemid").collect()
+    if not items:
+        raise ValueError(NO_STEPS)
+    return tuple(list(column) for column in zip(*items))
+
+
 def build_training_set(spark: SparkSession, chart: DataFrame, lab: DataFrame,
                        admissions: DataFrame, out_dir: str,
                        options: Options = Options()) -> TrainingSet:

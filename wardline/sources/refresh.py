@@ -24,7 +24,7 @@ ROWS = ("row_id BIGINT, subject_id BIGINT, hadm_id BIGINT, charttime TIMESTAMP_N
         "value_num DOUBLE, file STRING, run INT")
 
 
-def _last_run(spark: SparkSession, path: str) -> int:
+def last_run(spark: SparkSession, path: str) -> int:
     """The highest run number below ``path``, finished or not; 0 when there is none."""
     try:
         names = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
@@ -41,8 +41,8 @@ def refresh_measurements(spark: SparkSession, csv_folder: str, table_dir: str, k
     within a file are kept once.  When nothing changed, nothing is written.
     """
     now = list_files(spark, csv_folder, kind)
-    last = _last_run(spark, f"{table_dir}/files")
-    run = max(last, _last_run(spark, f"{table_dir}/data")) + 1
+    last = last_run(spark, f"{table_dir}/files")
+    run = max(last, last_run(spark, f"{table_dir}/data")) + 1
     known = (spark.read.schema(FILES).parquet(f"{table_dir}/files").where(F.col("run") == last).drop("run") if last
              else spark.createDataFrame([], FILES).drop("run"))
     listed = now.join(known, ["path", "file", "size", "modified"], "left").persist()
@@ -65,7 +65,7 @@ def refresh_measurements(spark: SparkSession, csv_folder: str, table_dir: str, k
 def read_measurements(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table as of its latest refresh, with ``read_in``: the run that last read the row's file."""
     files = spark.read.schema(FILES).parquet(f"{table_dir}/files")
-    current = files.where(F.col("run") == _last_run(spark, f"{table_dir}/files")).select("file", "read_in")
+    current = files.where(F.col("run") == last_run(spark, f"{table_dir}/files")).select("file", "read_in")
     rows = spark.read.schema(ROWS).parquet(f"{table_dir}/data").withColumnRenamed("run", "read_in")
     return (rows.join(current, ["file", "read_in"], "left_semi")
             .select("row_id", "subject_id", "hadm_id", "charttime", "itemid", "value_num", "read_in"))
