@@ -14,7 +14,6 @@ Everything is built from DataFrame operations; no text leaves the JVM.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -221,18 +220,6 @@ def fit_license_model(docs: DataFrame, sample_rows: int = 4000, false_share: flo
     return LicenseModel(classifier, max(0.5, reached.plain or 0.0), min(0.5, max(0.2, 2 * reached.everyday)))
 
 
-def _may_count(window: Column, min_similarity: float) -> Column:
-    """Whether a window can be reported at all: it has a cue, or enough pairs that occur in notices.
-
-    No notice is lost, as a family is reported only from ``min_similarity`` on.
-    """
-    notices = [re.findall("[a-z0-9]+", text.lower()) for texts in (*NOTICES.values(), OTHER_NOTICES) for text in texts]
-    known = [{f"{a} {b}" for a, b in zip(words, words[1:])} for words in notices]
-    shared = F.size(F.filter(window["pairs"], lambda p: p.isin(sorted(set().union(*known)))))
-    shorter = F.least(F.size(F.array_distinct(window["pairs"])), F.lit(min(map(len, known))))
-    return (shared >= min_similarity * F.greatest(F.lit(1), shorter)) | _has_cue(window["words"])
-
-
 def _has_cue(words: Column) -> Column:
     return F.rlike(F.array_join(words, " "), F.lit(CUES))
 
@@ -248,10 +235,11 @@ def find_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     give no rows; repeated rows give repeated rows; an empty table gives none.
     """
     lines = paragraphs(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "row")
-    windows = lines.select("row", "doc_id", "pos", F.posexplode(F.transform(
-        _windows("paragraph"), lambda w: F.when(_may_count(w, min_similarity), w))).alias("window", "found"))
-    windows = windows.where("found is not null").select("row", "doc_id", "pos", "window", "found.*")
+    windows = (lines.select("row", "doc_id", "pos", F.posexplode(_windows("paragraph")).alias("window", "found"))
+               .select("row", "doc_id", "pos", "window", "found.*"))
     scored = model.classifier.transform(_features(windows)).withColumn("p", vector_to_array("probability"))
+    # Every window is classified; only those that may pass one of the bounds below are compared with notices.
+    scored = scored.where(1 - F.col("p")[0] >= min(model.certainty, model.cue_certainty) - 1e-9)
     best = F.array_max(F.slice("p", 2, len(NOTICES)))
     scored = scored.withColumn("best", best).withColumn(
         "predicted", F.element_at(F.array(*map(F.lit, CLASSES[1:])),
