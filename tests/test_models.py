@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.models.linear import fit_huber_linear
+from wardline.models.linear import fit_huber_linear, pack_windows, unpack_windows
 from wardline.models.store import load_model, save_model
 from wardline.plans import modeling
 from wardline.plans.training_set import StepMatrix, build_training_set
@@ -40,6 +40,16 @@ def test_fit_reaches_the_minimum(spark):
     assert objective == pytest.approx(brute_force_huber(x, y), rel=1e-4)
 
 
+def test_packs_hold_shared_steps_once_and_give_back_every_window(spark):
+    steps = np.random.default_rng(1).normal(size=(3010, 4))
+    windows = [(steps[i:i + 10].ravel().tolist(), float(i)) for i in range(3000)]
+    rows = spark.createDataFrame(windows, "features ARRAY<DOUBLE>, y_z DOUBLE").coalesce(1)
+    packs = pack_windows(rows, "features", "y_z", step_width=4, pack_rows=500).toArrow()
+    assert packs.num_rows >= 6 and sum(map(len, packs["steps"].to_pylist())) < 1.1 * steps.nbytes
+    back = [(x[:-1].tolist(), y) for xs, ys in unpack_windows(packs.to_batches()) for x, y in zip(xs, ys)]
+    assert sorted(back, key=lambda r: r[1]) == windows
+
+
 @pytest.fixture(scope="module")
 def fitted(spark, tables_dir):
     t = read_clinical(spark, tables_dir)
