@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.models.linear import fit_huber_linear, pack_windows, unpack_windows
+from wardline.models.linear import (fit_huber_linear, pack_windows, products, read_packs, unpack_windows,
+                                    weighted_sums, whole_vectors)
 from wardline.models.store import load_model, save_model
 from wardline.plans import modeling
 from wardline.plans.training_set import StepMatrix, build_training_set
@@ -50,6 +51,19 @@ def test_packs_hold_shared_steps_once_and_give_back_every_window(spark):
     assert sorted(back, key=lambda r: r[1]) == windows
 
 
+def test_sums_per_step_equal_those_over_whole_vectors(spark):
+    rng = np.random.default_rng(2)
+    steps = rng.normal(size=(60, 3))
+    rows = spark.createDataFrame([(steps[i:i + 4].ravel().tolist(), float(i)) for i in range(57)],
+                                 "features ARRAY<DOUBLE>, y_z DOUBLE").coalesce(1)
+    packs = pack_windows(rows, "features", "y_z", step_width=3).toArrow()
+    (held, places, y, _), = read_packs(packs.to_batches())
+    x, thetas, weights = whole_vectors(held, places), rng.normal(size=(2, 13)), rng.normal(size=(57, 2))
+    assert held.tolist() == steps.tolist() and y.tolist() == list(range(57))
+    assert products(held, places, thetas) == pytest.approx(x @ thetas.T)
+    assert weighted_sums(held, places, weights) == pytest.approx(weights.T @ x)
+
+
 @pytest.fixture(scope="module")
 def fitted(spark, tables_dir):
     t = read_clinical(spark, tables_dir)
@@ -58,6 +72,12 @@ def fitted(spark, tables_dir):
     return ts, modeling.fit_regressor(ts)
 
 
+def test_a_step_is_not_written_once_for_each_window_that_holds_it(spark, fitted):
+    ts, _ = fitted
+    written = spark.read.parquet(f"{ts.path}/runs").agg(F.sum(F.size("steps_x"))).first()[0]
+    assert 0 < written < 2 * ts.matrix.sparse_steps.count()
+
+
 def test_save_load_round_trip(spark, fitted, tmp_path):
     ts, fit = fitted
     path = str(tmp_path / "model")
