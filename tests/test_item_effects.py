@@ -46,6 +46,16 @@ def test_fit_reaches_the_minimum_within_a_millionth(spark):
         fit_penalized_huber(rows, max_passes=2)
 
 
+def test_fit_is_the_same_when_windows_share_their_steps(spark):
+    rng = np.random.default_rng(5)
+    steps = rng.normal(size=(203, 3))
+    rows = spark.createDataFrame([(steps[i:i + 4].ravel().tolist(), float(steps[i, 0] + rng.normal())) for i in range(200)],
+                                 "features array<double>, y_z double").coalesce(1)
+    whole, objective, _ = fit_penalized_huber(rows)
+    shared, same, _ = fit_penalized_huber(rows, step_width=3)
+    assert same == pytest.approx(objective, rel=1e-6) and np.allclose(shared.weights, whole.weights, atol=1e-3)
+
+
 @pytest.fixture(scope="module")
 def training_set(spark, tables_dir):
     t = read_clinical(spark, tables_dir)
