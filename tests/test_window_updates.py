@@ -21,6 +21,8 @@ def test_updated_windows_equal_those_built_at_once(spark, tables_dir):
     since = stored[len(stored) * 4 // 5]
     window_updates.create_windows(spark, chart, lab, admissions, table, since)
     first = as_dict(window_updates.read_windows(spark, table))
+    # A step is stored about once, not once for each of the ten windows that hold it.
+    assert spark.read.parquet(f"{table}/windows/run=1").agg(F.sum(F.size("steps_x"))).first()[0] < 3 * len(first)
     # A build that stopped before it listed its stays leaves no trace.
     spark.read.parquet(f"{table}/windows/run=1").limit(5).write.parquet(f"{table}/windows/run=2")
     assert as_dict(window_updates.read_windows(spark, table)) == first

@@ -4,7 +4,7 @@ Layout of the table's folder (nothing in it is ever rewritten):
 
 * ``vocabulary``, ``labels`` -- the first build's item and label statistics, which all later
   builds use, so that a model trained on the first build can read every window;
-* ``windows/run=<n>/`` -- the windows that build *n* made;
+* ``windows/run=<n>/`` -- the windows that build *n* made, as runs of steps to cut them from;
 * ``builds/run=<n>/`` -- one row for each stay that build *n* made anew, and one without a stay
   that holds ``stored``, the latest storage time it has seen.  It is written last.
 
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from wardline import WINDOW_KEY
 from wardline.operators.joins import materialize
 from wardline.operators.scale import label_stats, standardize
-from wardline.plans.training_set import NO_WINDOWS, Options, StepMatrix, fit_items, read_items
+from wardline.plans.training_set import NO_WINDOWS, Options, StepMatrix, fit_items, labelled_windows, read_items
 from wardline.sources.refresh import last_run
 
-WINDOWS = "subject_id BIGINT, hadm_id BIGINT, pos INT, xs ARRAY<ARRAY<DOUBLE>>, y_hours DOUBLE, run INT"
+WINDOWS = ("subject_id BIGINT, hadm_id BIGINT, first INT, steps_x ARRAY<ARRAY<DOUBLE>>, "
+           "labels ARRAY<STRUCT<label_time: TIMESTAMP_NTZ, y_hours: DOUBLE>>, run INT")
 BUILDS = "hadm_id BIGINT, stored TIMESTAMP_NTZ, run INT"
 
 
@@ -45,10 +46,6 @@ def _write_build(spark: SparkSession, table_dir: str, run: int, stays: DataFrame
     rows.write.parquet(f"{table_dir}/builds/run={run}")
 
 
-def _windows(matrix: StepMatrix) -> DataFrame:
-    return matrix.windows().where(F.col("y_hours").isNotNull()).drop("label_time")
-
-
 def create_windows(spark: SparkSession, chart: DataFrame, lab: DataFrame, admissions: DataFrame,
                    table_dir: str, stored: datetime, window: int = 10) -> None:
     """Build the table in the new folder ``table_dir`` from the rows stored until ``stored``.
@@ -61,8 +58,7 @@ def create_windows(spark: SparkSession, chart: DataFrame, lab: DataFrame, admiss
     cells = materialize(StepMatrix(chart, lab, admissions).cells, "cells")
     matrix = StepMatrix(chart, lab, admissions, Options(window=window, fill_scope="stay_or_default"),
                         scaler=fit_items(cells, f"{table_dir}/vocabulary"), cells=cells)
-    _windows(matrix).write.parquet(f"{table_dir}/windows/run=1")
-    label = label_stats(spark.read.parquet(f"{table_dir}/windows/run=1")).withColumn("window", F.lit(window))
+    label = label_stats(matrix.write_windows(f"{table_dir}/windows/run=1")).withColumn("window", F.lit(window))
     label.write.parquet(f"{table_dir}/labels")
     if not spark.read.parquet(f"{table_dir}/labels").first()["n"]:
         raise ValueError(NO_WINDOWS)
@@ -90,7 +86,7 @@ def update_windows(spark: SparkSession, chart: DataFrame, lab: DataFrame, admiss
     cells = StepMatrix(*touched).cells.where(F.col("itemid").isin(scaler[0]))
     matrix = StepMatrix(*touched, Options(window=window, fill_scope="stay_or_default"), scaler=scaler, cells=cells)
     if not matrix.sparse_steps.isEmpty():
-        _windows(matrix).write.parquet(f"{table_dir}/windows/run={run}")
+        matrix.write_windows(f"{table_dir}/windows/run={run}")
     _write_build(spark, table_dir, run, stays, latest)
     return True
 
@@ -100,7 +96,8 @@ def read_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     label = spark.read.parquet(f"{table_dir}/labels").first()
     last = (spark.read.schema(BUILDS).parquet(f"{table_dir}/builds").where("hadm_id is not null")
             .groupBy("hadm_id").agg(F.max("run").alias("built_in")))
-    return (spark.read.schema(WINDOWS).parquet(f"{table_dir}/windows").join(last, "hadm_id", "left")
-            .withColumn("built_in", F.coalesce("built_in", F.lit(1))).where("run = built_in")
+    runs = (spark.read.schema(WINDOWS).parquet(f"{table_dir}/windows").join(last, "hadm_id", "left")
+            .withColumn("built_in", F.coalesce("built_in", F.lit(1))).where("run = built_in").drop("run"))
+    return (labelled_windows(runs, label["window"])
             .select(*WINDOW_KEY, "xs", "y_hours",
                     standardize(F.col("y_hours"), label["mean"], label["std"]).alias("y_z"), "built_in"))
