@@ -50,3 +50,18 @@ def test_every_test_window_gets_a_finite_forecast(spark, tables_dir):
     want = split_windows(jobs.build_training_set(spark, tables_dir)).where("split = 'test'")
     assert sorted(got.drop("pred_hours").collect()) == sorted(want.select("subject_id", "hadm_id", "pos", "y_hours").collect())
     assert got.where(F.col("pred_hours").isNull() | F.isnan("pred_hours")).isEmpty()
+
+
+def test_rows_in_another_order_and_spread_give_the_same_trees(spark):
+    rows = made_up(spark, 40)
+    first, second = (fit_trees(r, 42, max_trees=4, depth=3, step_width=2).arrays()
+                     for r in (rows, rows.repartition(7, "y_z")))
+    assert all(np.array_equal(first[name], second[name]) for name in first)
+
+
+def test_a_split_off_corner_that_most_packs_never_see_is_learnt(spark):
+    rows = spark.range(0, 3000, 1, 1).selectExpr(
+        "id % 30 as subject_id", "array(id / 3000D) as features", "if(id >= 2700, 1D, 0D) as y_z")
+    model = fit_trees(rows, 42, max_trees=3, depth=3)
+    far_off = rows.withColumn("error", model.predict(F.col("features")) - F.col("y_z")).where("abs(error) > 0.2").count()
+    assert far_off < 100
