@@ -118,10 +118,8 @@ UNKNOWN = "unknown"
 CLASSES = (ORDINARY, *NOTICES, UNKNOWN)
 
 #: Words that speak of licensing; they keep a paragraph out of the sample of ordinary text.
-CUES = r"(?i)licen[sc]e|copyright|creative commons|cc by|cc0|spdx|redistribut|hereby granted"
-
-#: Twelve words from every sixth on.  Each match starts where the last one ended.
-_WINDOW = r"\G(?=((?:[^a-z0-9]*+[a-z0-9]++){1,12}))(?:[^a-z0-9]*+[a-z0-9]++){1,6}"
+#: The first letters are looked at first, which passes most places of a text over quickly.
+CUES = r"(?i)(?=[lcsrh])(?:licen[sc]e|copyright|creative commons|cc by|cc0|spdx|redistribut|hereby granted)"
 
 
 @dataclass(frozen=True)
@@ -141,9 +139,16 @@ def _pairs(words: Column) -> Column:
 
 
 def _windows(text: str) -> Column:
-    """``words`` and word ``pairs`` of the windows that cover ``text``."""
-    found = F.transform(F.regexp_extract_all(F.lower(text), F.lit(_WINDOW), F.lit(1)), _words)
-    return F.transform(found, lambda w: F.struct(w.alias("words"), _pairs(w).alias("pairs")))
+    """``words`` and word ``pairs`` of the windows that cover ``text``: twelve words from every sixth on.
+
+    Words and pairs are made once for the text, and each window is a slice of them.
+    """
+    some = F.filter(F.array(_words(F.lower(text))), lambda words: F.size(words) > 0)
+    line = F.transform(some, lambda words: F.struct(words.alias("words"), _pairs(words).alias("pairs")))
+    return F.flatten(F.transform(line, lambda found: F.transform(
+        F.sequence(F.lit(1), F.size(found["words"]), F.lit(6)),
+        lambda first: F.struct(F.slice(found["words"], first, F.lit(12)).alias("words"),
+                               F.slice(found["pairs"], first, F.lit(11)).alias("pairs")))))
 
 
 def _features(rows: DataFrame) -> DataFrame:
@@ -163,11 +168,11 @@ def sample_ordinary(docs: DataFrame, sample_rows: int) -> DataFrame:
 
     Those with the smallest hashes are taken, however many copies each has.
     """
-    plain = (paragraphs(docs).where(~F.rlike("paragraph", F.lit(CUES)))
-             .select(F.substring("paragraph", 1, 2000).alias("paragraph"), F.xxhash64("paragraph").alias("h")))
-    # Only hashes are shuffled to tell paragraphs apart, not the corpus.
-    chosen = plain.select("h").distinct().orderBy("h").limit(sample_rows)
-    return plain.join(F.broadcast(chosen), "h").groupBy("h").agg(F.min("paragraph").alias("paragraph")).orderBy("h")
+    lines = paragraphs(docs).select("paragraph", F.xxhash64("paragraph").alias("h"))
+    # Only hashes are shuffled to tell paragraphs apart, not the corpus, and they also find the chosen ones again.
+    chosen = lines.where(~F.rlike("paragraph", F.lit(CUES))).select("h").distinct().orderBy("h").limit(sample_rows)
+    return (lines.join(F.broadcast(chosen), "h").groupBy("h")
+            .agg(F.min(F.substring("paragraph", 1, 2000)).alias("paragraph")).orderBy("h"))
 
 
 def _examples(docs: DataFrame) -> DataFrame:
@@ -213,6 +218,8 @@ def fit_license_model(docs: DataFrame, sample_rows: int = 4000, false_share: flo
     weighted = rows.where(~held_out).withColumn("weight", F.when(F.col("h") == 1, 10.0).otherwise(1.0))
     classifier = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=50, standardization=False,
                                     weightCol="weight").fit(weighted.coalesce(2))
+    # Only probabilities are used, so no other column is worked out for every window.
+    classifier.setRawPredictionCol("").setPredictionCol("")
     special = 1 - vector_to_array("probability")[0]
     reached = (classifier.transform(rows.where(held_out))
                .agg(F.percentile(F.when(F.col("h") != 0, special), 1 - false_share).alias("plain"),
